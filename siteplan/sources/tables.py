@@ -9,6 +9,7 @@ cluster's shared checkpoint folder, so every executor and every rerun sees them.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage every executor reaches")
+        # A single-machine session has no shared storage to name; its own temp folder serves.
+        configured = os.path.join(tempfile.mkdtemp(prefix="run-"), "checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
