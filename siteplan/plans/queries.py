@@ -545,3 +545,66 @@ def store_network(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_segments(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.driver_segments(_network(_run(spark, folder)))
+
+
+# ---- incremental and streaming jobs -----------------------------------------------------
+
+def _folder_key(folder: str) -> str:
+    import hashlib
+
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
+def poi_stream_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean POIs incrementally from landed map node files into an append-only sink."""
+    from siteplan.streaming.jobs import stream_clean_pois
+
+    base = layer_path(spark, f"silver_osm_pois_stream/{_folder_key(folder)}")
+    _run(spark, folder)
+    stream_clean_pois(spark, f"{folder.rstrip('/')}/map_nodes*.parquet", f"{base}/data", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/data")
+
+
+def poi_latest_version_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert landed map nodes into a node table keeping each node's newest version."""
+    from siteplan.streaming.merge import merge_newest, read_current
+
+    _run(spark, folder)
+    path = layer_path(spark, f"map_nodes_latest/{_folder_key(folder)}")
+    merge_newest(read_table(spark, folder, "map_nodes"), path, ["osm_id"], ["version", "edited_at"])
+    return read_current(spark, path)
+
+
+def router_area_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the routed trade-area table current as router responses land (restartable stream)."""
+    from siteplan.streaming.jobs import current_router_candidates, stream_router_areas
+
+    r = _run(spark, folder)
+    base = layer_path(spark, f"routed_areas_stream/{_folder_key(folder)}")
+    stream_router_areas(spark, f"{folder.rstrip('/')}/router_responses*.parquet", f"{base}/table", f"{base}/_checkpoint")
+    current = current_router_candidates(spark, f"{base}/table")
+    return router.latest_areas(current, r.grids).select(*router.AREA_COLUMNS)
+
+
+def site_selection_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry point: every layer in order (bronze, silver, gold), one row per layer written."""
+    steps = [
+        ("bronze_census_demographics", census_demographics_ingest),
+        ("bronze_census_blockgroups", zone_boundaries_ingest),
+        ("bronze_census_states", state_boundaries_ingest),
+        ("bronze_osm_pois_raw", map_poi_extract),
+        ("silver_osm_pois", poi_cleaning),
+        ("gold_cell_features", cell_feature_build),
+        ("silver_store_trade_areas", trade_area_routing),
+        ("silver_routed_trade_areas", router_area_ingest),
+        ("gold_store_trade_area_features", trade_area_rollup),
+        ("seed_points_expansion", seed_site_generation),
+        ("gold_seed_points_expansion_top_25", seed_sales_prediction),
+        ("rmc_retail_location_sales", store_sales_analysis),
+        ("store_network", store_network),
+        ("gold_expansion_locations_final", final_selection_save),
+    ]
+    rows = []
+    for layer, job in steps:
+        rows.append((layer, job(spark, folder).count()))
+    return spark.createDataFrame(rows, "layer string, rows bigint")
