@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from siteplan.config import EARTH_RADIUS_MILES
 from siteplan.functions.distance import miles
+from siteplan.sources.tables import checkpoint_root, cut
 
 MILES_PER_DEG = EARTH_RADIUS_MILES * math.pi / 180.0
 NEAREST_LEVELS = (0.5, 4.0, 32.0, 256.0, 2048.0, 12500.0)
 
 
-def _probe_tiles(lat: Column, lon: Column, radius_miles: float, tile_deg: float) -> Column:
+def probe_tiles(lat: Column, lon: Column, radius_miles: float, tile_deg: float) -> Column:
     """Array of (tx, ty) tiles covering every point within ``radius_miles`` of (lat, lon)."""
     ang = radius_miles / EARTH_RADIUS_MILES
     dlat = math.degrees(ang)
@@ -50,6 +51,11 @@ def _probe_tiles(lat: Column, lon: Column, radius_miles: float, tile_deg: float)
     )
 
 
+def tile_size(radius_miles: float) -> float:
+    """Tile side in degrees for a search radius: one radius of latitude."""
+    return max(radius_miles / MILES_PER_DEG, 1e-6)
+
+
 def within_radius(
     probes: DataFrame,
     targets: DataFrame,
@@ -67,9 +73,9 @@ def within_radius(
     which must match for a pair (for example a brand).
     """
     group_cols = group_cols or []
-    tile = max(radius_miles / MILES_PER_DEG, 1e-6)
+    tile = tile_size(radius_miles)
     t = targets.withColumn("_tx", F.floor(F.col(target_lon) / tile)).withColumn("_ty", F.floor(F.col(target_lat) / tile))
-    p = probes.withColumn("_pt", F.explode(_probe_tiles(F.col(probe_lat), F.col(probe_lon), radius_miles, tile)))
+    p = probes.withColumn("_pt", F.explode(probe_tiles(F.col(probe_lat), F.col(probe_lon), radius_miles, tile)))
     p = p.withColumn("_tx", F.col("_pt.tx")).withColumn("_ty", F.col("_pt.ty")).drop("_pt")
     pairs = p.join(t, [*group_cols, "_tx", "_ty"]).drop("_tx", "_ty")
     d = miles(F.col(probe_lat), F.col(probe_lon), F.col(target_lat), F.col(target_lon))
@@ -99,16 +105,25 @@ def nearest(
     group_cols = group_cols or []
     keys = [*probe_keys, *group_cols]
     tcols = [*group_cols, target_lat, target_lon] + ([target_id] if target_id else [])
-    tgt = targets.select(*tcols).distinct()
-    remaining = probes.select(*keys, probe_lat, probe_lon)
+    checkpoint_root(probes.sparkSession)
+    tgt = targets.select(*tcols).distinct().transform(cut)
+    remaining = probes.select(*keys, probe_lat, probe_lon).transform(cut)
+    order = [F.col("dist_miles")] + ([F.col(target_id)] if target_id else [])
+    out_cols = [*keys, "dist_miles"] + ([target_id] if target_id else [])
     found = []
     for radius in levels:
+        if remaining.isEmpty():
+            break
         pairs = within_radius(remaining, tgt, radius, probe_lat, probe_lon, target_lat, target_lon, group_cols)
-        order = [F.col("dist_miles")] + ([F.col(target_id)] if target_id else [])
         best = pairs.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_b"))
-        best = best.select(*keys, F.col("_b.dist_miles").alias("dist_miles"), *([F.col(f"_b.{target_id}").alias(target_id)] if target_id else []))
+        best = best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in out_cols[len(keys):]]).transform(cut)
         found.append(best)
-        remaining = remaining.join(best.select(*keys), keys, "left_anti")
+        remaining = remaining.join(best.select(*keys), keys, "left_anti").transform(cut)
+    if not found:
+        return probes.sparkSession.createDataFrame([], probes.select(*keys).schema).select(
+            *keys, F.lit(None).cast("double").alias("dist_miles"),
+            *([F.lit(None).cast(targets.schema[target_id].dataType).alias(target_id)] if target_id else []),
+        ).limit(0)
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

@@ -3,8 +3,9 @@
 ``Window.orderBy`` with no partition moves every row to one task.  Instead the
 rows are range-partitioned on the full sort key, sorted within each partition
 and numbered there; per-partition counts (one small row per partition) give
-each partition its offset.  The ranged data is checkpointed first so the range
-boundaries, and therefore the numbering, are fixed for every later use.
+each partition its offset.  The ranged rows, with their partition and position,
+are written to the checkpoint folder first, so the numbering is fixed for every
+later use.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteplan.sources.tables import checkpoint_root
+from siteplan.sources.tables import checkpoint_root, cut
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number", parts: int | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(cut)
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

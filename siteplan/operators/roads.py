@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siteplan.config import (
@@ -27,7 +27,7 @@ from siteplan.config import (
 from siteplan.functions import grid
 from siteplan.functions.distance import in_range, metres
 from siteplan.operators import proximity
-from siteplan.sources.tables import checkpoint_root
+from siteplan.sources.tables import checkpoint_root, materialize, remove_materialized
 
 MAX_ROUNDS = 100000
 
@@ -87,46 +87,93 @@ def snap_sites(sites: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFram
     return proximity.nearest(probes, targets, ["store_number"], target_id="node_id").select("store_number", "node_id")
 
 
-def reachable_nodes(sites: DataFrame, edges: DataFrame, nodes: DataFrame, budget_col: str = "budget_seconds") -> DataFrame:
+def local_edges(snapped: DataFrame, budgets: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges whose start lies within the farthest distance any site can drive in its budget.
+
+    A path of t seconds is at most t x top speed long, so no reachable node lies
+    farther than that from its site's start node.  A tile semi-join keeps only
+    those edges, so each relaxation round scans the sites' neighbourhoods
+    instead of the whole road network.
+    """
+    top_mps = max(FAST_SPEED_KMH, SLOW_SPEED_KMH) / 3.6
+    pos = node_positions(nodes)
+    starts = snapped.join(budgets, "store_number").join(pos, "node_id").select(
+        "latitude", "longitude", (F.col("budget") * F.lit(top_mps)).alias("reach_m")
+    )
+    far = starts.agg(F.max("reach_m")).first()[0]
+    e = edges.select(F.col("src").alias("node_id"), "dst", F.col("seconds").alias("w"))
+    if far is None:
+        return e.limit(0)
+    radius_miles = float(far) / 1609.344 + 0.01
+    tile = proximity.tile_size(radius_miles)
+    covered = starts.select(
+        F.explode(proximity.probe_tiles(F.col("latitude"), F.col("longitude"), radius_miles, tile)).alias("t")
+    ).select(F.col("t.tx").alias("_tx"), F.col("t.ty").alias("_ty")).distinct()
+    src_tiles = e.join(pos, "node_id").select(
+        "node_id", "dst", "w",
+        F.floor(F.col("longitude") / tile).alias("_tx"), F.floor(F.col("latitude") / tile).alias("_ty"),
+    )
+    return src_tiles.join(covered, ["_tx", "_ty"], "left_semi").select("node_id", "dst", "w")
+
+
+def _relax(best: DataFrame, e: DataFrame, key: list[str]) -> DataFrame:
+    """One Bellman–Ford round: extend improved rows by one edge and keep strict improvements."""
+    frontier = best.filter(F.col("improved"))
+    cand = (
+        frontier.join(e, "node_id")
+        .select("store_number", F.col("dst").alias("node_id"), (F.col("seconds") + F.col("w")).alias("s"), "budget")
+        .filter(F.col("s") <= F.col("budget"))
+        .groupBy(*key)
+        .agg(F.min("s").alias("s"), F.first("budget").alias("b"))
+    )
+    merged = best.drop("improved").join(cand, key, "full_outer")
+    better = F.col("s").isNotNull() & (F.col("seconds").isNull() | (F.col("s") < F.col("seconds")))
+    return merged.select(
+        *key,
+        F.when(better, F.col("s")).otherwise(F.col("seconds")).alias("seconds"),
+        F.coalesce(F.col("budget"), F.col("b")).alias("budget"),
+        F.coalesce(better, F.lit(False)).alias("improved"),
+    )
+
+
+def reachable_nodes(sites: DataFrame, edges: DataFrame, nodes: DataFrame, budget_col: str = "budget_seconds",
+                    steps_per_job: int = 1, prune: bool = False) -> DataFrame:
     """Least driving seconds from each site to every node within its budget.
 
     ``sites`` has store_number, latitude, longitude and a budget in seconds.
+    ``steps_per_job`` relaxation rounds run inside one Spark job before the
+    state is written out; extra rounds after convergence change nothing.  With
+    ``prune`` the edge list is first cut to the sites' drive-time neighbourhoods
+    (worth it when sites are sparse relative to the road network).
     """
     spark = sites.sparkSession
     checkpoint_root(spark)
+    key = ["store_number", "node_id"]
     snapped = snap_sites(sites, edges, nodes)
     budgets = sites.select("store_number", F.col(budget_col).cast("long").alias("budget"))
-    frontier = snapped.join(budgets, "store_number").select(
-        "store_number", "node_id", F.lit(0).cast("long").alias("seconds"), "budget"
-    ).checkpoint()
-    best = frontier.select("store_number", "node_id", "seconds")
-    e = edges.select(F.col("src").alias("node_id"), "dst", F.col("seconds").alias("w"))
+    best = materialize(
+        snapped.join(budgets, "store_number").select(
+            *key, F.lit(0).cast("long").alias("seconds"), "budget", F.lit(True).alias("improved")
+        ),
+        "reach",
+    )
+    all_edges = edges.select(F.col("src").alias("node_id"), "dst", F.col("seconds").alias("w"))
+    e = materialize(local_edges(snapped, budgets, edges, nodes) if prune else all_edges, "reach-edges")
+    pending = True
     for _ in range(MAX_ROUNDS):
-        if frontier.isEmpty():
+        if not pending:
             break
-        cand = (
-            frontier.join(e, "node_id")
-            .select("store_number", F.col("dst").alias("node_id"), (F.col("seconds") + F.col("w")).alias("seconds"), "budget")
-            .filter(F.col("seconds") <= F.col("budget"))
-            .groupBy("store_number", "node_id")
-            .agg(F.min("seconds").alias("seconds"), F.first("budget").alias("budget"))
-        )
-        known = best.select("store_number", "node_id", F.col("seconds").alias("old"))
-        improved = (
-            cand.join(known, ["store_number", "node_id"], "left")
-            .filter(F.col("old").isNull() | (F.col("seconds") < F.col("old")))
-            .drop("old")
-            .checkpoint()
-        )
-        best = (
-            best.join(improved.select("store_number", "node_id"), ["store_number", "node_id"], "left_anti")
-            .unionByName(improved.select("store_number", "node_id", "seconds"))
-            .checkpoint()
-        )
-        frontier = improved
+        step = best
+        for _ in range(steps_per_job):
+            step = _relax(step, e, key)
+        seen = Observation()
+        previous = best
+        best = materialize(step.observe(seen, F.count_if(F.col("improved")).alias("n")), "reach")
+        pending = seen.get["n"] > 0
+        remove_materialized(previous)
     else:
         raise RuntimeError("reachability did not converge within the round limit")
-    return best
+    return best.select(*key, "seconds")
 
 
 def _hex_extent(phi: Column) -> Column:

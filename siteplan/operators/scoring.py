@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siteplan.config import MISSING_DISTANCE, SalesModel, SelectionRule
 from siteplan.functions.distance import in_range, miles
 from siteplan.operators import proximity
-from siteplan.sources.tables import checkpoint_root
+from siteplan.sources.tables import checkpoint_root, cut
 
 
 def _distance_term(c: Column) -> Column:
@@ -82,7 +82,7 @@ def select_spaced(
     s = stores.filter(in_range(F.col("latitude"), F.col("longitude"))).select(
         F.col("latitude").alias("t_latitude"), F.col("longitude").alias("t_longitude")
     )
-    pool = proximity.exclude_near(candidates, s, key_cols, rule.min_existing_miles, lat, lon).checkpoint()
+    pool = proximity.exclude_near(candidates, s, key_cols, rule.min_existing_miles, lat, lon).transform(cut)
     chosen: list[dict] = []
     order = [F.col(score).desc(), *tie_order]
     for _ in range(rule.k):
@@ -95,5 +95,5 @@ def select_spaced(
         same = F.lit(True)
         for k in key_cols:
             same = same & (F.col(k) == F.lit(row[k]))
-        pool = pool.filter(far & ~same).checkpoint()
+        pool = pool.filter(far & ~same).transform(cut)
     return chosen

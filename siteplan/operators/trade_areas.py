@@ -7,6 +7,8 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from siteplan.sources.tables import cut
 from pyspark.sql import types as T
 
 from siteplan.config import BRANDS, COUNT_MEASURES, POI_CATEGORIES, RATE_MEASURES
@@ -134,7 +136,7 @@ def area_demographics(areas: DataFrame, zones_demo: DataFrame, grids: DataFrame,
         "store_number", "geoid", "total_population", "total_households", *[f"_a{i}" for i in range(5)],
         geo.geometry_area(zg).alias("zone_area"),
         *[c.alias(f"_z{i}") for i, c in enumerate(regions._flat_geometry(zg))],
-    ).checkpoint()
+    ).transform(cut)
     inter = staged.select(
         "store_number", "total_population", "total_households", "zone_area",
         _intersection_area(*[F.col(f"_a{i}") for i in range(5)], *[F.col(f"_z{i}") for i in range(5)]).alias("inter"),

@@ -17,7 +17,7 @@ from siteplan.config import DriveTimes, SalesModel, SeedDefaults
 from siteplan.operators import features, pois, ranking, regions, roads, scoring, sites, trade_areas
 from siteplan.sources import census, map as mapsrc, router
 from siteplan.session import prepare_session
-from siteplan.sources.tables import read_table
+from siteplan.sources.tables import read_table, cut
 
 
 class Run:
@@ -51,7 +51,7 @@ class Run:
     @cached_property
     def grids(self) -> DataFrame:
         """Every state's parsed geometry and grid origin (states do not grow with data)."""
-        return regions.state_grids(self.table("state_bounds")).checkpoint()
+        return regions.state_grids(self.table("state_bounds")).transform(cut)
 
     @cached_property
     def study(self) -> DataFrame:
@@ -59,7 +59,7 @@ class Run:
 
     @cached_property
     def cover(self) -> DataFrame:
-        return regions.region_cover(self.study).checkpoint()
+        return regions.region_cover(self.study).transform(cut)
 
     @cached_property
     def clip(self) -> DataFrame:
@@ -67,7 +67,7 @@ class Run:
 
     @cached_property
     def overlay(self) -> DataFrame:
-        return regions.zone_cell_overlay(self.table("zone_bounds"), self.grids).checkpoint()
+        return regions.zone_cell_overlay(self.table("zone_bounds"), self.grids).transform(cut)
 
     # ---- POIs ------------------------------------------------------------------
     @cached_property
@@ -84,11 +84,11 @@ class Run:
 
     @cached_property
     def poi_counts(self) -> DataFrame:
-        return features.cell_poi_counts(self.cover, self.indexed_pois).checkpoint()
+        return features.cell_poi_counts(self.cover, self.indexed_pois).transform(cut)
 
     @cached_property
     def urbanicity(self) -> DataFrame:
-        return features.cell_urbanicity(self.poi_counts).checkpoint()
+        return features.cell_urbanicity(self.poi_counts).transform(cut)
 
     # ---- census ----------------------------------------------------------------
     @cached_property
@@ -127,21 +127,21 @@ class Run:
             self.urbanicity,
             self.run_at,
         )
-        return f.checkpoint()
+        return f.transform(cut)
 
     # ---- sites, roads and trade areas -------------------------------------------
     @cached_property
     def store_classes(self) -> DataFrame:
         norm = sites.normalize_sites(self.store_sites)
-        return sites.site_urbanicity(norm, self.grids, self.urbanicity, self.drive_times).checkpoint()
+        return sites.site_urbanicity(norm, self.grids, self.urbanicity, self.drive_times).transform(cut)
 
     @cached_property
     def edges(self) -> DataFrame:
-        return roads.build_road_edges(self.table("map_ways"), self.table("map_nodes")).checkpoint()
+        return roads.build_road_edges(self.table("map_ways"), self.table("map_nodes")).transform(cut)
 
     @cached_property
     def store_routed(self) -> DataFrame:
-        return roads.trade_areas(self.store_classes, self.edges, self.table("map_nodes")).checkpoint()
+        return roads.trade_areas(self.store_classes, self.edges, self.table("map_nodes")).transform(cut)
 
     @cached_property
     def store_rollup(self) -> DataFrame:
@@ -151,34 +151,34 @@ class Run:
     # ---- seeds and candidates ----------------------------------------------------
     @cached_property
     def busy_cells(self) -> DataFrame:
-        counts = self.cell_features.select("state_fips", "cell_id", "total_poi_count")
+        counts = self.poi_counts.select("state_fips", "cell_id", "total_poi_count")
         busy = ranking.top_quantile(counts, "total_poi_count", 0.75, positive_only=True)
         return busy.join(self.cover.select("state_fips", "cell_id", "center_latitude", "center_longitude"), ["state_fips", "cell_id"])
 
     @cached_property
     def seeds(self) -> DataFrame:
-        return sites.format_seed_sites(self.busy_cells, self.table("zone_bounds"), self.seed_defaults).checkpoint()
+        return sites.format_seed_sites(self.busy_cells, self.table("zone_bounds"), self.seed_defaults).transform(cut)
 
     @cached_property
     def seed_classes(self) -> DataFrame:
         norm = sites.normalize_sites(self.seeds)
-        return sites.site_urbanicity(norm, self.grids, self.urbanicity, self.drive_times).checkpoint()
+        return sites.site_urbanicity(norm, self.grids, self.urbanicity, self.drive_times).transform(cut)
 
     @cached_property
     def seed_rollup(self) -> DataFrame:
         routed = roads.trade_areas(self.seed_classes, self.edges, self.table("map_nodes"))
         norm = sites.normalize_sites(self.seeds)
-        return trade_areas.trade_area_rollup(routed, self.cell_features, norm, self.run_at).checkpoint()
+        return trade_areas.trade_area_rollup(routed, self.cell_features, norm, self.run_at).transform(cut)
 
     @cached_property
     def seed_predictions(self) -> DataFrame:
         scored = scoring.predicted_sales(self.seed_rollup, self.model)
-        return ranking.top_quantile(scored, "predicted_annual_sales", 0.75).checkpoint()
+        return ranking.top_quantile(scored, "predicted_annual_sales", 0.75).transform(cut)
 
     # ---- routed areas from an external router -------------------------------------
     @cached_property
     def router_areas(self) -> DataFrame:
-        return router.router_area_ingest(self.table("router_responses"), self.grids).checkpoint()
+        return router.router_area_ingest(self.table("router_responses"), self.grids).transform(cut)
 
     @cached_property
     def store_sales_table(self) -> DataFrame:
@@ -193,7 +193,7 @@ class Run:
         demo = trade_areas.area_demographics(self.router_areas, self.zones_demo, self.grids)
         pc = trade_areas.area_poi_counts(self.router_areas, self.clean_pois)
         pressure = trade_areas.competitor_pressure(self.store_sites, self.table("competitor_sites"), 2.0)
-        return analysis.store_driver_frame(self.store_sales_table, demo, pc, pressure).checkpoint()
+        return analysis.store_driver_frame(self.store_sales_table, demo, pc, pressure).transform(cut)
 
     def lit_ts(self):
         return F.lit(self.run_at).cast("timestamp")

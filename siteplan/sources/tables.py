@@ -28,7 +28,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The folder must be on storage every executor reaches; it is never invented here.
+    On a cluster the folder must be named by the session (shared storage every
+    executor reaches); only a single-machine session gets a temporary one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -123,3 +124,35 @@ def local_folder(path: str) -> str:
 def ensure_parent(path: str) -> None:
     if "://" not in path:
         os.makedirs(os.path.dirname(local_folder(path)) or ".", exist_ok=True)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result once to the shared checkpoint folder and read it back.
+
+    One pass over the plan (a reliable RDD checkpoint computes it twice unless
+    cached), columnar storage, and a plan that starts from files, so a lost
+    executor never replays the stages before it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def remove_materialized(df: DataFrame) -> None:
+    """Delete the files of a table that ``materialize`` wrote in this run."""
+    files = df.inputFiles()
+    if not files:
+        return
+    folder = files[0].rsplit("/", 1)[0]
+    if "/tables/" not in folder:
+        return
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Cut lineage: ``materialize`` under a generic label (use with ``DataFrame.transform``)."""
+    return materialize(df, "stage")
