@@ -75,8 +75,11 @@ def cell_urbanicity(poi_counts: DataFrame, weight: float = 0.4) -> DataFrame:
 
 
 def apportion_counts(overlay: DataFrame, demographics: DataFrame, measures=COUNT_MEASURES) -> DataFrame:
-    """Area-weighted sums of count measures per cell, rounded to 6 dp and truncated."""
-    joined = overlay.join(demographics.select("geoid", *measures), "geoid")
+    """Area-weighted sums of count measures per overlay cell, rounded to 6 dp and truncated.
+
+    Zones without demographics contribute zero, and their cells still get a row.
+    """
+    joined = overlay.join(demographics.select("geoid", *measures), "geoid", "left")
     sums = [
         F.round(F.sum(F.coalesce(F.col(m), F.lit(0)) * F.col("intersection_ratio")), 6).cast("long").alias(m)
         for m in measures
