@@ -608,3 +608,33 @@ def site_selection_run(spark: SparkSession, folder: str) -> DataFrame:
     for layer, job in steps:
         rows.append((layer, job(spark, folder).count()))
     return spark.createDataFrame(rows, "layer string, rows bigint")
+
+
+# ---- added jobs ---------------------------------------------------------------------------
+
+def store_sales_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in sales for own stores with no reported sales: the formula plus an urbanicity bonus."""
+    r = _run(spark, folder)
+    reported = r.table("store_sales").filter(F.col("annual_sales").isNotNull()).select("store_number").distinct()
+    missing = r.store_rollup.join(reported, "store_number", "left_anti")
+    est = scoring.estimate_store_sales(missing, r.model)
+    return est.select("store_number", "urbanicity_category", "predicted_annual_sales", "annual_sales", "monthly_sales")
+
+
+def cell_geojson_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Clipped grid cells with their headline features as GeoJSON Feature lines, written as text."""
+    cells = _run(spark, folder).cell_features
+    props = F.struct(
+        "state_fips", F.col("cell_id").cast("string").alias("cell_id"), "total_poi_count", "total_population",
+        "total_competitor_count", "urbanicity_score", "urbanicity_category",
+    )
+    feature = F.concat(
+        F.lit('{"type":"Feature","geometry":'),
+        F.coalesce(geo.geometry_to_geojson(F.col("geometry")), F.lit("null")),
+        F.lit(',"properties":'),
+        F.to_json(props, {"ignoreNullFields": "false"}),
+        F.lit("}"),
+    )
+    path = layer_path(spark, "export_cell_features")
+    cells.select(feature.alias("feature")).write.mode("overwrite").text(path)
+    return spark.read.text(path).withColumnRenamed("value", "feature")

@@ -201,3 +201,12 @@ def test_newest_version_merge_is_idempotent_and_order_free(spark, tmp_path):
     a = sorted(tuple(r) for r in read_current(spark, one).select("osm_id", "version", "latitude").collect())
     b = sorted(tuple(r) for r in read_current(spark, two).select("osm_id", "version", "latitude").collect())
     assert a == b == [(1, 2, 1.1), (2, 1, 2.0)]
+
+
+def test_store_sales_estimate_adds_class_bonus(spark):
+    cols = ["male_18_to_24", "female_18_to_24", "income_100k_125k", "income_125k_150k", "income_150k_200k",
+            "income_200k_plus", "bachelors_degree", "masters_degree", "total_poi_count", "total_population"]
+    schema = ", ".join(f"{c} long" for c in cols) + ", distance_to_valuemart_miles double, distance_to_quickshop_market_miles double, urbanicity_category string"
+    rows = [tuple([0] * len(cols)) + (999999.0, None, cat) for cat in ("urban", "suburban", "rural", None)]
+    got = [r.annual_sales for r in scoring.estimate_store_sales(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [500000, 400000, 350000, 350000]
