@@ -111,10 +111,12 @@ def poi_cleaning(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_poi_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of the raw POI table: rows, distinct ids and types, rows with coordinates and with tags."""
     return pois.raw_poi_profile(_run(spark, folder).raw_pois)
 
 
 def clean_poi_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of the clean POI table: rows, distinct categories, subcategories and types, named and addressed rows."""
     return pois.clean_poi_profile(_run(spark, folder).clean_pois)
 
 
@@ -168,43 +170,52 @@ def cell_clip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_area_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Area in km² of every block-group boundary, holes subtracted, in its state's equal-area plane."""
     r = _run(spark, folder)
     return regions.zone_area_measure(r.table("zone_bounds"), r.grids)
 
 
 def zone_cell_overlay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (block group, cell) overlap, the share of the zone's area that lies in the hexagon."""
     return _run(spark, folder).overlay
 
 
 def cell_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean POIs per covered cell and category, zero-filled."""
     return _run(spark, folder).poi_counts
 
 
 def cell_competitor_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Competitor stores per covered cell, in total and per named brand, zero-filled."""
     r = _run(spark, folder)
     return features.cell_competitor_counts(r.cover, r.competitors_indexed)
 
 
 def cell_demographics_apportion(spark: SparkSession, folder: str) -> DataFrame:
+    """Block-group counts spread over cells by area share, summed per cell and truncated."""
     r = _run(spark, folder)
     return features.apportion_counts(r.overlay, r.demographics)
 
 
 def cell_dominant_zone_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and per-capita income values of each cell's dominant zone (largest area share)."""
     r = _run(spark, folder)
     return features.dominant_zone_values(r.overlay, r.demographics)
 
 
 def cell_urbanicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised POI score per covered cell with its global decile and urban / suburban / rural class."""
     return _run(spark, folder).urbanicity
 
 
 def nearest_store_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Miles from each covered cell centre to the nearest own store, with no radius limit."""
     r = _run(spark, folder)
     return features.nearest_store_distance(r.cover, r.store_sites)
 
 
 def nearest_brand_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per covered cell, miles to the nearest competitor of each named brand (999999 when absent)."""
     r = _run(spark, folder)
     return features.nearest_brand_distance(r.cover, r.table("competitor_sites"))
 
@@ -247,6 +258,7 @@ def top_quantile_cells_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def poi_category_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean POIs per category next to the grid's counts, showing POIs lost outside covered cells."""
     r = _run(spark, folder)
     return analysis.poi_category_totals(r.clean_pois, r.poi_counts)
 
@@ -288,6 +300,7 @@ def poi_density_by_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_demographics_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Block-group boundaries joined to standardized demographics by composite geography code."""
     return _run(spark, folder).zones_demo
 
 
@@ -315,6 +328,7 @@ def zone_sales_potential(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_quantile_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Block groups whose formula sales reach the exact 75th percentile of all predictions."""
     scored = zone_sales_potential(spark, folder).filter(F.col("predicted_annual_sales").isNotNull())
     return ranking.top_quantile(scored, "predicted_annual_sales", 0.75)
 
@@ -322,22 +336,26 @@ def top_quantile_sites(spark: SparkSession, folder: str) -> DataFrame:
 # ---- sites --------------------------------------------------------------------------
 
 def site_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and competitor tables mapped to six standard site columns by accepted column aliases."""
     stores = sites.normalize_sites(read_table(spark, folder, "store_sites"), "store_sites")
     comps = sites.normalize_sites(read_table(spark, folder, "competitor_sites"), "competitor_sites")
     return stores.unionByName(comps)
 
 
 def site_urbanicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each own store's cell class, score and drive-time budget in minutes."""
     return _run(spark, folder).store_classes.select(
         "store_number", "latitude", "longitude", "state_fips", "cell_id", "urbanicity_category", "urbanicity_score", "drive_time_minutes"
     )
 
 
 def point_zone_locate(spark: SparkSession, folder: str) -> DataFrame:
+    """The block group containing each own store; stores in no zone keep nulls."""
     return sites.point_zone_locate(read_table(spark, folder, "store_sites"), read_table(spark, folder, "zone_bounds"))
 
 
 def seed_record_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy cells formatted as 15-field new-store records numbered by busyness."""
     return _run(spark, folder).seeds
 
 
@@ -347,6 +365,7 @@ def seed_site_generation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, distinct cities and store types, and bounding box of the generated seed sites."""
     return analysis.seed_summary(_run(spark, folder).seeds)
 
 
@@ -375,6 +394,7 @@ def spaced_site_selection(spark: SparkSession, folder: str) -> DataFrame:
 # ---- roads and trade areas -------------------------------------------------------------
 
 def road_edge_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed road edges with travel seconds from the drivable map ways."""
     return _run(spark, folder).edges
 
 
@@ -399,10 +419,12 @@ def trade_area_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trade_area_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean area and mean population, POIs, competitors and cells of store trade areas."""
     return analysis.trade_area_summary(_run(spark, folder).store_rollup)
 
 
 def drive_time_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Own stores per urbanicity class and drive-time budget."""
     return analysis.drive_time_distribution(_run(spark, folder).store_classes)
 
 
@@ -414,21 +436,25 @@ def router_area_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drive_time_area_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed trade areas per urbanicity class and budget: count and mean area."""
     r = _run(spark, folder)
     return analysis.drive_time_area_summary(r.router_areas, r.store_classes)
 
 
 def store_trade_area_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean POIs inside each store's routed trade area, per category and in total."""
     r = _run(spark, folder)
     return trade_areas.area_poi_counts(r.router_areas, r.clean_pois)
 
 
 def store_trade_area_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """Population and households inside each routed trade area by area-weighting block groups."""
     r = _run(spark, folder)
     return trade_areas.area_demographics(r.router_areas, r.zones_demo, r.grids)
 
 
 def store_competitor_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Competitors within two miles of each own store, in total and per named brand."""
     r = _run(spark, folder)
     return trade_areas.competitor_pressure(r.store_sites, r.table("competitor_sites"), 2.0)
 
@@ -444,6 +470,7 @@ def seed_sales_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, sales range and means of the top-quartile candidate predictions."""
     return analysis.prediction_summary(_run(spark, folder).seed_predictions)
 
 
@@ -452,6 +479,7 @@ def _candidates(r: Run, min_sales: int = 0, min_population: int = 0) -> DataFram
 
 
 def candidate_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of the candidate sites after the sales and population filters."""
     return analysis.candidate_kpis(_candidates(_run(spark, folder)))
 
 
@@ -487,35 +515,43 @@ def store_sales_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_driver_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """One analysis row per reported sale with class, trade-area population, households, POIs and nearby competitors."""
     return _run(spark, folder).driver_frame
 
 
 def sales_by_urbanicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per urbanicity class: store count, sales range and mean trade-area features, best class first."""
     return analysis.sales_by_urbanicity(_run(spark, folder).driver_frame)
 
 
 def describe_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, standard deviation, minimum, quartiles and maximum of the store driver columns."""
     return analysis.describe_features(_run(spark, folder).driver_frame)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every pair of store driver columns, in long form."""
     return analysis.correlation_matrix(_run(spark, folder).driver_frame)
 
 
 def sales_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of each driver feature with annual sales and its absolute value."""
     return analysis.sales_correlations(_run(spark, folder).driver_frame)
 
 
 def top_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The three features most and three least correlated with sales."""
     return analysis.top_drivers(analysis.sales_correlations(_run(spark, folder).driver_frame))
 
 
 def network_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Store count, total and mean sales, mean trade-area population and mean position of the network."""
     r = _run(spark, folder)
     return analysis.network_kpis(r.driver_frame, r.store_sites)
 
 
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, minimum, maximum and sample standard deviation of reported annual sales."""
     return analysis.sales_overview(read_table(spark, folder, "store_sales"), read_table(spark, folder, "store_sites"))
 
 
@@ -544,6 +580,7 @@ def store_network(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean trade-area POIs, young adults, high-income households and degree holders per store."""
     return analysis.driver_segments(_network(_run(spark, folder)))
 
 
