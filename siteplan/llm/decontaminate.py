@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siteplan.llm.hashing import Words, cover, extended, runs, sliding_minimum, word_bytes
+from siteplan.llm.hashing import Words, cover, extended, in_pieces, runs, sliding_minimum, word_bytes
 
 #: Benchmark text that is sent to the tasks at once.
 PART_BYTES = 4 << 20
@@ -131,7 +131,7 @@ def _matches(keys: np.ndarray, ascending: np.ndarray):
 
 def _search(batches, known):
     items: _Items = known.value
-    for batch in batches:
+    for batch in in_pieces(batches):
         words = _word_lists(batch.column("text"))
         at, hashes = _winnowed(words, items.window, items.half)
         key, entry = _matches(hashes, items.keys)

@@ -73,6 +73,17 @@ def utf8_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw, offsets - offsets[0]
 
 
+def in_pieces(batches, size: int = 4 << 20):
+    """The same rows in batches of about ``size`` bytes, one row at least: a task's arrays stay that small."""
+    for batch in batches:
+        offsets = utf8_buffer(batch.column("text"))[1]
+        at = 0
+        while at < batch.num_rows:
+            end = max(int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1, at + 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 class Words:
     """The words of a batch of texts: where they lie, whose they are and their hashes."""
 

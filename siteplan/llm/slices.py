@@ -36,8 +36,7 @@ class Slices:
         docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self.count = max(1, math.ceil(total / slice_bytes))
-        inner = [i / self.count for i in range(1, self.count)]
-        bounds = np.array(sorted(set(docs.approxQuantile("doc_id", inner, 0.1 / self.count))) if inner else [], dtype=np.int64)
+        bounds = id_bounds(docs, self.count)
         self.store = (
             docs.mapInArrow(lambda batches: _deal(batches, bounds), "slice int, payload binary")
             .repartition(self.count, "slice")
@@ -103,6 +102,17 @@ class Slices:
         return self.apply(send, "bucket int, slice int, payload binary", lists).groupBy("bucket").applyInArrow(meet, LISTS)
 
 
+def id_bounds(docs: DataFrame, count: int) -> np.ndarray:
+    """Ascending doc_ids that part the documents into about ``count`` ranges of equal size."""
+    inner = [i / count for i in range(1, count)]
+    return np.array(sorted(set(docs.approxQuantile("doc_id", inner, 0.1 / count))) if inner else [], dtype=np.int64)
+
+
+def range_of(ids: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """The range each id lies in; null ids are in the first."""
+    return np.searchsorted(bounds, pc.fill_null(ids, -(2**63)).to_numpy(zero_copy_only=False), side="right")
+
+
 def lists_table(rows: list[tuple[int, str, int, bytes]]) -> pa.Table:
     types = {"slice": pa.int32(), "kind": pa.string(), "sender": pa.int32(), "payload": pa.binary()}
     columns = list(zip(*rows)) or [[]] * 4
@@ -140,8 +150,7 @@ def is_in(values: np.ndarray, ascending: np.ndarray | None) -> np.ndarray:
 
 def _deal(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = pc.fill_null(batch.column("doc_id"), -(2**63)).to_numpy(zero_copy_only=False)
-        slices = np.searchsorted(bounds, ids, side="right")
+        slices = range_of(batch.column("doc_id"), bounds)
         order = np.argsort(slices, kind="stable")
         table = pa.Table.from_batches([batch]).take(pa.array(order))
         numbers, starts = np.unique(slices[order], return_index=True)
