@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteplan.llm.hashing import Words, cover, extended, pack_table, runs, unpack_table, unpack_sorted, word_bytes
-from siteplan.llm.slices import LISTS, Slices, is_in, lists_table
+from siteplan.llm.slices import LISTS, Slices, lists_table
 from siteplan.sources.tables import materialize
 
 #: Blocks in one automaton; more blocks make more automata, each within about 100 MB.
 AUTOMATON_BLOCKS = 200_000
 
+_LETTERS = 3
+
 RESULT = "doc_id long, n_words long, removed array<struct<start:long,end:long>>, kept_text string"
 _RESULT = pa.schema(
     [
@@ -54,7 +56,7 @@ def remove_repeated_phrases(documents: DataFrame, window: int = 20) -> DataFrame
         raise ValueError("a window has two words at least")
 
     def hashes_of(docs, _lists):
-        return np.unique(Words(docs["text"], word_bytes()).windows(window)[1])
+        return np.unique(_window_hashes(Words(docs["text"], word_bytes()), window)[1])
 
     wanted = materialize(slices.exchange(hashes_of, _next_holder), "phrase-holders")
     passages = materialize(
@@ -76,6 +78,12 @@ def repeated_phrase_digest(spark, folder: str) -> DataFrame:
     )
 
 
+def _window_hashes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of 48 bits, which pack well; the automata confirm what they suggest."""
+    starts, hashes = words.windows(window)
+    return starts, hashes >> np.uint64(16) << np.uint64(16)
+
+
 def _next_holder(hashes: np.ndarray, holders: np.ndarray):
     """Tell each slice which of its runs the next slice that holds them wants."""
     later = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
@@ -85,7 +93,7 @@ def _next_holder(hashes: np.ndarray, holders: np.ndarray):
 def _passages(number: int, docs: pa.Table, lists, window: int) -> pa.Table:
     """The text of what other slices want, one row per receiving slice."""
     words = Words(docs["text"], word_bytes())
-    starts, hashes = words.windows(window)
+    starts, hashes = _window_hashes(words, window)
     known, first = np.unique(hashes, return_index=True)
     out = []
     for _, receiver, payload in lists:
@@ -101,33 +109,35 @@ def _passages(number: int, docs: pa.Table, lists, window: int) -> pa.Table:
 class _Passages:
     """Word numbers of all passages in one row, parted by -1, with each word's own place or -1."""
 
-    def __init__(self, vocabulary: np.ndarray):
-        self.vocabulary = vocabulary
+    def __init__(self, hashes: np.ndarray):
+        self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        self.own = numbers + 1
         self.words: list[np.ndarray] = []
         self.places: list[np.ndarray] = []
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """1 and up for words of this slice's documents; -1 for others."""
-        if not len(self.vocabulary):
-            return np.full(len(hashes), -1)
-        return np.where(is_in(hashes, self.vocabulary), np.searchsorted(self.vocabulary, hashes) + 1, -1)
-
-    def add(self, hashes: np.ndarray, owner: np.ndarray, places: np.ndarray) -> None:
+    def add(self, numbers: np.ndarray, owner: np.ndarray, places: np.ndarray) -> None:
         breaks = np.flatnonzero(np.diff(owner)) + 1
-        self.words.append(np.append(np.insert(self.numbers(hashes), breaks, -1), -1))
+        self.words.append(np.append(np.insert(numbers, breaks, -1), -1))
         self.places.append(np.append(np.insert(places, breaks, -1), -1))
 
+    def add_given(self, texts: list[pa.ChunkedArray]) -> None:
+        """Passages from other slices; words that this slice's documents lack are -1 too."""
+        given = Words(pa.chunked_array([c for text in texts for c in text.chunks], pa.binary()).cast(pa.large_binary()).cast(pa.large_string()), word_bytes())
+        distinct, of = np.unique(given.hashes, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.vocabulary, distinct), max(len(self.vocabulary) - 1, 0))
+        numbers = np.where(self.vocabulary[at] == distinct, at + 1, -1)[of] if len(self.vocabulary) else np.full(len(of), -1)
+        self.add(numbers, given.owner, np.full(len(numbers), -1))
+
 
 def _without_repeats(docs: pa.Table, lists, window: int) -> pa.Table:
     words = Words(docs["text"], word_bytes())
-    passages = _Passages(np.unique(words.hashes))
-    for _, _, payload in lists:
-        given = Words(unpack_table(payload)["text"].cast(pa.large_binary()).cast(pa.large_string()), word_bytes())
-        passages.add(given.hashes, given.owner, np.full(len(given.hashes), -1))
+    passages = _Passages(words.hashes)
+    if given := [unpack_table(payload)["text"] for _, _, payload in lists]:
+        passages.add_given(given)
     _add_own_repeats(words, passages, window)
     removed = np.zeros(len(words.hashes), dtype=bool)
     if passages.words:
-        stream = np.insert(passages.numbers(words.hashes), np.flatnonzero(np.diff(words.owner)) + 1, 0)
+        stream = np.insert(passages.own, np.flatnonzero(np.diff(words.owner)) + 1, 0)
         in_stream = np.flatnonzero(stream)
         found = _occurrences(stream, in_stream, np.concatenate(passages.words), np.concatenate(passages.places), window)
         removed = cover(len(stream), *found)[in_stream]
@@ -136,7 +146,7 @@ def _without_repeats(docs: pa.Table, lists, window: int) -> pa.Table:
 
 def _add_own_repeats(words: Words, passages: _Passages, window: int) -> None:
     """Passages whose first and later occurrences are both in this slice."""
-    starts, hashes = words.windows(window)
+    starts, hashes = _window_hashes(words, window)
     _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
     at = np.sort(starts[first[counts > 1]])
     if len(at):
@@ -145,7 +155,7 @@ def _add_own_repeats(words: Words, passages: _Passages, window: int) -> None:
         lengths = at[np.append(begin[1:], len(at)) - 1] - at[begin] + window
         owner = np.repeat(np.arange(len(begin)), lengths)
         place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(at[begin], lengths)
-        passages.add(words.hashes[place], owner, place)
+        passages.add(passages.own[place], owner, place)
 
 
 def _occurrences(stream, in_stream, passage, places, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,19 +174,22 @@ def _occurrences(stream, in_stream, passage, places, window: int) -> tuple[np.nd
     blocks, rows = blocks[order], rows[order]
     new = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)]))
     alike = np.diff(np.append(new, len(blocks)))
-    text = tuple(stream.tolist())
+    base = 1 + int(max(stream.max(), 1) ** (1 / 3))
+    text = _spelled(stream, base)
     starts, ends = [], []
     for low in range(0, len(new), AUTOMATON_BLOCKS):
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        for i, key in enumerate(map(tuple, rows[new[low : low + AUTOMATON_BLOCKS]].tolist()), low):
-            automaton.add_word(key, i)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        own = rows[new[low : low + AUTOMATON_BLOCKS]]
+        keys, size = _spelled(own.reshape(-1), base), _LETTERS * half
+        for i in range(len(own)):
+            automaton.add_word(keys[i * size : (i + 1) * size], low + i)
         automaton.make_automaton()
         hits = np.fromiter((x for hit in automaton.iter(text) for x in hit), np.int64).reshape(-1, 2)
         # Blocks of equal words in several passages are each tried, a bounded number of hits at a time.
         tries = np.cumsum(alike[hits[:, 1]])
         for part in np.split(hits, np.searchsorted(tries, np.arange(1 << 20, tries[-1] if len(tries) else 0, 1 << 20))):
             times = alike[part[:, 1]]
-            at = np.repeat(part[:, 0] - half + 1, times)
+            at = np.repeat(part[:, 0] // _LETTERS - half + 1, times)
             nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             block = blocks[np.repeat(new[part[:, 1]], times) + nth]
             home = places[block]
@@ -189,6 +202,15 @@ def _occurrences(stream, in_stream, passage, places, window: int) -> tuple[np.nd
     return np.concatenate(starts), np.concatenate(ends)
 
 
+def _spelled(numbers: np.ndarray, base: int) -> str:
+    """Each word number as letters, from another alphabet for each place, so that no match begins inside a word.
+
+    An automaton looks for a node's children one by one, so few letters search faster than many words.
+    """
+    places = [numbers // base**i % base + 256 + i * base for i in range(_LETTERS)]
+    return np.stack(places, axis=1).astype("<u4").tobytes().decode("utf-32-le")
+
+
 def _kept(docs: pa.Table, words: Words, removed: np.ndarray) -> pa.Table:
     raw, kept, spans = words.raw.tobytes(), [], []
     begins, stops = runs(removed, words.first[:-1][words.first[:-1] < len(removed)])
