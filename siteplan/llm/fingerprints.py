@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from siteplan.llm.words import words_of
 from siteplan.sources.tables import materialize
 
-SAMPLES = 64
+SAMPLES = 32
 
 
 def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
@@ -87,21 +87,17 @@ def edited_likeness(documents: DataFrame) -> DataFrame:
     ids = docs.agg(F.count("doc_id").alias("n"), F.count_distinct("doc_id").alias("ids")).first()
     if ids.n != ids.ids:
         docs = docs.groupBy("doc_id").agg(F.max("text").alias("text"))
-    after = materialize(next_ids(docs), "next-ids")
-    lent = docs.withColumnRenamed("doc_id", "next_id").join(after, "next_id").select("doc_id", "next_id", F.col("text").alias("lent"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    both = docs.join(lent, "doc_id").select(
-        "doc_id",
-        "next_id",
-        F.length("text").cast("long").alias("n_chars"),
-        "text",
-        F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("lent", F.lit(1), half)).alias("edited"),
+    half = F.floor(F.length("text") / 2).cast("int").alias("half")
+    after = materialize(next_ids(docs).join(docs.select("doc_id", half), "doc_id"), "next-ids")
+    lent = docs.join(after.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("borrower"), "half"), "doc_id").select(
+        F.col("borrower").alias("doc_id"), "half", F.substring("text", F.lit(1), F.col("half")).alias("lent")
     )
-    both = materialize(both, "edited-texts")
-    facts = both.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    # Dealt by doc_id from here on: neither the words nor their counts are shuffled.
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - F.col("half")), "lent")
+    both = docs.join(lent, "doc_id").select("doc_id", "text", edited.alias("edited"))
+    facts = both.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     versions = F.explode(F.array(F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"))))
-    dealt = both.select("doc_id", versions.alias("v")).select("doc_id", "v.version", "v.text")
-    signed = fingerprints(dealt, ["doc_id", "version"])
+    signed = fingerprints(both.select("doc_id", versions.alias("v")).select("doc_id", "v.version", "v.text"), ["doc_id", "version"])
     pairs = signed.groupBy("doc_id").agg(
         *(F.max(F.when(F.col("version") == i, as_text("signature"))).alias(name) for i, name in enumerate(["fingerprint", "edited_fingerprint"]))
     )
@@ -111,7 +107,7 @@ def edited_likeness(documents: DataFrame) -> DataFrame:
     )
     following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
     samples = lambda c: F.regexp_extract_all(c, F.lit("[0-9a-f]{4}"), F.lit(0))
-    return own.join(following, "next_id").select(
+    return own.join(after.select("doc_id", "next_id"), "doc_id").join(following, "next_id").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
