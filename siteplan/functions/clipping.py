@@ -136,8 +136,12 @@ def _inside(px: np.ndarray, py: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return (np.count_nonzero(straddle & (pxc < xat), axis=1) % 2) == 1
 
 
-def _boundary_inside(edges: np.ndarray, other: np.ndarray) -> float:
-    """Green's-theorem contribution of the parts of ``edges`` that lie inside ``other``."""
+def _boundary_inside(edges: np.ndarray, other: np.ndarray, count_shared: bool) -> float:
+    """Green's-theorem contribution of the parts of ``edges`` that lie inside ``other``.
+
+    Parts that run along an edge of ``other`` count if ``count_shared`` is set and both
+    interiors lie on the same side; edges keep their interior on the left.
+    """
     if len(edges) == 0 or len(other) == 0:
         return 0.0
     p = edges[:, None, 0:2]
@@ -146,13 +150,19 @@ def _boundary_inside(edges: np.ndarray, other: np.ndarray) -> float:
     sv = other[None, :, 2:4] - c
     denom = r[..., 0] * sv[..., 1] - r[..., 1] * sv[..., 0]
     cp = c - p
+    off = cp[..., 0] * r[..., 1] - cp[..., 1] * r[..., 0]
+    size, other_size = np.hypot(r[..., 0], r[..., 1]), np.hypot(sv[..., 0], sv[..., 1])
+    reach = max(np.abs(edges).max(), np.abs(other).max())
+    along = (np.abs(denom) <= 1e-12 * size * other_size) & (np.abs(off) <= 1e-12 * size * reach) & (size > 0) & (other_size > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
         t = (cp[..., 0] * sv[..., 1] - cp[..., 1] * sv[..., 0]) / denom
-        u = (cp[..., 0] * r[..., 1] - cp[..., 1] * r[..., 0]) / denom
-    ok = (denom != 0) & (t > 0) & (t < 1) & (u >= 0) & (u <= 1)
-    ts = np.where(ok, t, np.nan)
+        u = off / denom
+        begin = (cp * r).sum(axis=-1) / size**2
+        end = ((cp + sv) * r).sum(axis=-1) / size**2
+    ok = ~along & (denom != 0) & (t > 0) & (t < 1) & (u >= 0) & (u <= 1)
+    cuts = [np.where(ok, t, np.nan), *(np.where(along & (x > 0) & (x < 1), x, np.nan) for x in (begin, end))]
     m = len(edges)
-    ts = np.concatenate([np.zeros((m, 1)), ts, np.ones((m, 1))], axis=1)
+    ts = np.concatenate([np.zeros((m, 1)), *cuts, np.ones((m, 1))], axis=1)
     ts.sort(axis=1)
     t0, t1 = ts[:, :-1], ts[:, 1:]
     valid = ~np.isnan(t0) & ~np.isnan(t1) & (t1 > t0)
@@ -164,6 +174,9 @@ def _boundary_inside(edges: np.ndarray, other: np.ndarray) -> float:
     idx = np.nonzero(valid)
     if len(idx[0]):
         inside[idx] = _inside(mx[idx], my[idx], other)
+    for i, j in zip(*np.nonzero(along)):
+        on = (tm[i] > min(begin[i, j], end[i, j])) & (tm[i] < max(begin[i, j], end[i, j]))
+        inside[i, on] = count_shared and end[i, j] > begin[i, j]
     x0, y0 = ex + np.nan_to_num(t0) * dx, ey + np.nan_to_num(t0) * dy
     x1, y1 = ex + np.nan_to_num(t1) * dx, ey + np.nan_to_num(t1) * dy
     cross = x0 * y1 - x1 * y0
@@ -174,8 +187,9 @@ def intersection_area(polys_a, polys_b) -> float:
     """Area of the intersection of two planar polygon sets (holes allowed, any shape).
 
     The boundary of A ∩ B is the part of A's boundary inside B plus the part of
-    B's boundary inside A; summing the shoelace terms of those pieces gives the
-    area without building the intersection polygon.
+    B's boundary inside A, and what both share with their interiors on one side;
+    summing the shoelace terms of those pieces gives the area without building the
+    intersection polygon.
     """
     ea, eb = _edges(polys_a), _edges(polys_b)
     if len(ea) == 0 or len(eb) == 0:
@@ -184,7 +198,9 @@ def intersection_area(polys_a, polys_b) -> float:
     lo_b, hi_b = eb[:, [0, 1]].min(axis=0), eb[:, [0, 1]].max(axis=0)
     if np.any(hi_a < lo_b) or np.any(hi_b < lo_a):
         return 0.0
-    return max(0.0, _boundary_inside(ea, eb) + _boundary_inside(eb, ea))
+    origin = np.tile(np.maximum(lo_a, lo_b), 2)  # small coordinates keep small areas exact
+    ea, eb = ea - origin, eb - origin
+    return max(0.0, _boundary_inside(ea, eb, True) + _boundary_inside(eb, ea, False))
 
 
 def polygons_area(polygons) -> float:

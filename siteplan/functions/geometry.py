@@ -183,12 +183,13 @@ def map_vertices(geom: Column, fn) -> Column:
 
 
 def first_ring_mean(geom: Column) -> tuple[Column, Column]:
-    """Mean of the first exterior ring's vertices, closing vertex excluded."""
-    ring = geom[0][0]
+    """Mean of the first exterior ring's vertices, closing vertex excluded; null without vertices."""
+    ring = F.get(F.get(geom, F.lit(0)), F.lit(0))
     n = F.size(ring)
-    closed = (n > 1) & (ring[0]["x"] == F.element_at(ring, -1)["x"]) & (ring[0]["y"] == F.element_at(ring, -1)["y"])
+    first, last = F.get(ring, F.lit(0)), F.try_element_at(ring, F.lit(-1))
+    closed = (n > 1) & (first["x"] == last["x"]) & (first["y"] == last["y"])
     pts = F.when(closed, F.slice(ring, 1, n - 1)).otherwise(ring)
     k = F.size(pts)
-    mx = F.aggregate(pts, F.lit(0.0), lambda a, v: a + v["x"]) / k
-    my = F.aggregate(pts, F.lit(0.0), lambda a, v: a + v["y"]) / k
+    mx = F.aggregate(pts, F.lit(0.0), lambda a, v: a + v["x"]) / F.nullif(k, F.lit(0))
+    my = F.aggregate(pts, F.lit(0.0), lambda a, v: a + v["y"]) / F.nullif(k, F.lit(0))
     return mx, my

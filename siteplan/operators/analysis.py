@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteplan.config import POI_CATEGORIES
+from siteplan.config import ALL_MEASURES, POI_CATEGORIES
 from siteplan.functions.distance import in_range
 from siteplan.operators.ranking import leaderboard
 from siteplan.operators.sites import one_per_store
@@ -140,6 +140,32 @@ def network_kpis(frame: DataFrame, stores: DataFrame) -> DataFrame:
     return figures.withColumn("_k", one).join(where.withColumn("_k", one), "_k").drop("_k")
 
 
+CORE_FEATURES = [
+    "total_population", "median_household_income", "per_capita_income", "total_poi_count", "total_competitor_count",
+    "urbanicity_score", "population_density", "area_sqkm", "cell_count", "drive_time_minutes",
+]
+
+
+def sales_driver_families(network: DataFrame) -> DataFrame:
+    """Correlation of annual sales with every trade-area feature, one row per family and feature.
+
+    Only stores with both figures count; with fewer than two, or where a side is constant, there is none.
+    """
+    families = {"core": CORE_FEATURES, "poi": [f"poi_count_{c}" for c in POI_CATEGORIES], "demographic": ALL_MEASURES}
+    pairs = [
+        F.struct(F.lit(family).alias("family"), F.lit(name).alias("feature"), F.col(name).cast("double").alias("x"))
+        for family, names in families.items()
+        for name in names
+    ]
+    long = network.select(F.col("annual_sales").cast("double").alias("y"), F.explode(F.array(*pairs)).alias("p")).select("y", "p.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))))
+    out = long.groupBy("family", "feature").agg(F.count(x).alias("store_count"), r.alias("correlation_with_sales"))
+    return out.withColumn("abs_correlation", F.abs("correlation_with_sales"))
+
+
 def driver_segments(network: DataFrame) -> DataFrame:
     """Mean POIs, young adults, high-income households and degree holders per store."""
     c = F.col

@@ -39,13 +39,23 @@ def probe_tiles(lat: Column, lon: Column, radius_miles: float, tile_deg: float)
         dlon = F.when(
             (ratio < 1.0) & (F.abs(lat) + dlat < 90.0), F.degrees(F.asin(F.least(F.lit(1.0), ratio)))
         ).otherwise(F.lit(180.0))
-    lo_x = F.floor(F.greatest(lon - dlon, F.lit(-180.0)) / tile_deg)
-    hi_x = F.floor(F.least(lon + dlon, F.lit(180.0)) / tile_deg)
+    def columns(west: Column, east: Column) -> Column:
+        return F.sequence(F.floor(F.greatest(west, F.lit(-180.0)) / tile_deg), F.floor(F.least(east, F.lit(180.0)) / tile_deg))
+
+    # A box that reaches across the 180° meridian goes on at the other side.
+    none = F.array().cast("array<bigint>")
+    xs = F.array_distinct(
+        F.concat(
+            columns(lon - dlon, lon + dlon),
+            F.when(lon - dlon < -180.0, columns(lon - dlon + 360.0, F.lit(180.0))).otherwise(none),
+            F.when(lon + dlon > 180.0, columns(F.lit(-180.0), lon + dlon - 360.0)).otherwise(none),
+        )
+    )
     lo_y = F.floor(F.greatest(lat - dlat, F.lit(-90.0)) / tile_deg)
     hi_y = F.floor(F.least(lat + dlat, F.lit(90.0)) / tile_deg)
     return F.flatten(
         F.transform(
-            F.sequence(lo_x, hi_x),
+            xs,
             lambda tx: F.transform(F.sequence(lo_y, hi_y), lambda ty: F.struct(tx.alias("tx"), ty.alias("ty"))),
         )
     )

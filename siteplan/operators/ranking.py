@@ -68,9 +68,16 @@ def exact_quantile(df: DataFrame, column: str, p: float):
         return None
     frac = Fraction(p).limit_denominator(1_000_000)
     k = max(1, -((-frac.numerator * n) // frac.denominator))
-    ranked = global_row_number(vals, [F.col("_v").asc()], "_rn")
-    row = ranked.filter(F.col("_rn") == k).select("_v").first()
-    return row["_v"]
+    # Equal values are one row from here on, however many there are.
+    counts = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange("_v").withColumn("_pid", F.spark_partition_id()).transform(cut)
+    for part in ranged.groupBy("_pid").agg(F.sum("_n").alias("n")).orderBy("_pid").collect():  # a row per partition
+        if part["n"] >= k:
+            break
+        k -= part["n"]
+    upto = F.sum("_n").over(Window.partitionBy("_pid").orderBy("_v"))
+    own = ranged.filter(F.col("_pid") == part["_pid"]).withColumn("_upto", upto)
+    return own.filter(F.col("_upto") >= k).agg(F.min("_v").alias("_v")).first()["_v"]
 
 
 def top_quantile(df: DataFrame, column: str, p: float = 0.75, positive_only: bool = False) -> DataFrame:

@@ -15,6 +15,7 @@ Design for scale:
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -242,9 +243,12 @@ def _clip_cells(xs: pd.Series, ys: pd.Series, lens: pd.Series, pidx: pd.Series,
         r = (c & mask) - (1 << 27)
         cx = HEX_SIDE_KM * grid.SQRT3 * (q + r / 2.0)
         cy = 1.5 * HEX_SIDE_KM * r
-        polys = clipping.split_rings(x, y, n, p, k)
-        area, pieces = clipping.clip_polygons_to_hexagon(polys, cx, cy, HEX_SIDE_KM)
-        areas.append(area)
+        polys = clipping.split_rings(x - cx, y - cy, n, p, k)
+        area, pieces = clipping.clip_polygons_to_hexagon(polys, 0.0, 0.0, HEX_SIDE_KM)
+        # What rounding can leave where a polygon only touches the cell.
+        noise = 8 * np.finfo(float).eps * max(np.abs(x - cx).max(initial=0), np.abs(y - cy).max(initial=0)) * HEX_SIDE_KM
+        areas.append(area if area > noise else 0.0)
+        pieces = [[ring + (cx, cy) if len(ring) else ring for ring in poly] for poly in pieces]
         if ws:
             shapes.append([[clipping.unproject_ring(ring, l0, a0, EARTH_RADIUS_KM) for ring in poly] for poly in pieces])
         else:
@@ -283,7 +287,7 @@ def polygon_cells(polys: DataFrame, keys: list[str], with_shape: bool = False) -
             *keys, "cell_id",
             _clip_cells(*[F.col(n) for n in flat], F.col("cell_id"), F.col("lon0"), F.col("lat0"), F.lit(with_shape)).alias("clip"),
         )
-        .filter(F.col("clip.area_sqkm") > 1e-12)
+        .filter(F.col("clip.area_sqkm") > 0)
         .withColumn("area_sqkm", F.col("clip.area_sqkm"))
     )
     if with_shape:

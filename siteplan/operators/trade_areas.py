@@ -112,10 +112,13 @@ def area_demographics(areas: DataFrame, zones_demo: DataFrame, grids: DataFrame,
     """Area-weighted population and households inside each routed area.
 
     Candidate (area, zone) pairs come from a tile equi-join on bounding boxes;
-    the exact overlap of each pair is computed in the area's state plane.
+    the exact overlap of each pair is computed in the area's state plane, or its own.
     """
     ok = areas.filter(F.col("status") == "ok").select("store_number", "geometry", F.col("area_state_fips").alias("state_fips"))
-    ok = ok.join(grids.select("state_fips", "lon0", "lat0"), "state_fips")
+    ok = ok.join(grids.select("state_fips", "lon0", "lat0"), "state_fips", "left")
+    # Shares are the same in any equal-area plane, so an area outside every state has its own.
+    corner = F.get(F.get(F.get("geometry", F.lit(0)), F.lit(0)), F.lit(0))
+    ok = ok.withColumns({"lon0": F.coalesce("lon0", corner["x"]), "lat0": F.coalesce("lat0", corner["y"])})
     zd = zones_demo.withColumn("zgeom", geo.wkt_to_geometry(F.col("geometry_wkt"))).filter(
         F.col("zgeom").isNotNull() & (F.size("zgeom") > 0)
     )

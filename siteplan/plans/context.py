@@ -170,10 +170,13 @@ class Run:
         norm = sites.normalize_sites(self.seeds)
         return trade_areas.trade_area_rollup(routed, self.cell_features, norm, self.run_at).transform(cut)
 
+    @cached_property
+    def seed_scores(self) -> DataFrame:
+        return scoring.predicted_sales(self.seed_rollup, self.model)
+
     @cached_property
     def seed_predictions(self) -> DataFrame:
-        scored = scoring.predicted_sales(self.seed_rollup, self.model)
-        return ranking.top_quantile(scored, "predicted_annual_sales", 0.75).transform(cut)
+        return ranking.top_quantile(self.seed_scores, "predicted_annual_sales", 0.75).transform(cut)
 
     # ---- routed areas from an external router -------------------------------------
     @cached_property

@@ -16,7 +16,7 @@ from siteplan.functions import geometry as geo
 from siteplan.operators import analysis, features, pois, ranking, regions, roads, scoring, sites, trade_areas
 from siteplan.plans.context import Run
 from siteplan.sources import census, map as mapsrc, router
-from siteplan.sources.tables import layer_path, new_run_id, read_layer, read_table, write_layer
+from siteplan.sources.tables import cut, layer_path, new_run_id, read_layer, read_table, write_layer
 
 CELL = ["state_fips", "cell_id"]
 
@@ -36,8 +36,10 @@ def _persist(df: DataFrame, spark: SparkSession, name: str, columns: list[str] |
 # ---- bronze: ingest -----------------------------------------------------------------
 
 def census_response_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid survey responses exploded to one row per block-group data row."""
-    return census.census_response_rows(read_table(spark, folder, "census_responses"))
+    """Valid survey responses exploded to one row per block-group data row; the others go to a table of rejects."""
+    responses = read_table(spark, folder, "census_responses")
+    _persist(census.rejected_responses(responses), spark, "bronze_census_rejected_responses")
+    return census.census_response_rows(responses)
 
 
 def census_variable_standardize(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,14 +82,16 @@ def poi_node_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_file_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Append the landed map extract files to the download ledger."""
-    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    return mapsrc.file_ledger(spark, folder, layer_path(spark, "bronze_osm_downloads"), "study_region", now, now,
+    started = dt.datetime.now(dt.timezone.utc)
+    read_table(spark, folder, "map_nodes").count()  # the extract must be readable before it is logged
+    ended = dt.datetime.now(dt.timezone.utc)
+    return mapsrc.file_ledger(spark, folder, layer_path(spark, "bronze_osm_downloads"), "study_region", started, ended,
                               pattern="map_nodes*.parquet")
 
 
 def layer_read_checked(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the landed map node table by its default name, requiring rows."""
-    return read_layer(spark, "map_nodes", override=None, require_rows=True, folder=folder)
+    """Read the landed map node table by its default name; an empty one is fine."""
+    return read_layer(spark, "map_nodes", folder=folder)
 
 
 def layer_append_schema_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,7 +333,7 @@ def zone_sales_potential(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_quantile_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Block groups whose formula sales reach the exact 75th percentile of all predictions."""
-    scored = zone_sales_potential(spark, folder).filter(F.col("predicted_annual_sales").isNotNull())
+    scored = zone_sales_potential(spark, folder).filter(F.col("predicted_annual_sales").isNotNull()).transform(cut)
     return ranking.top_quantile(scored, "predicted_annual_sales", 0.75)
 
 
@@ -498,6 +502,24 @@ def expansion_plan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, store_number string, latitude double, longitude double, predicted_annual_sales bigint")
 
 
+def final_selection_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of recommended new locations with their total and mean predicted sales."""
+    return expansion_plan(spark, folder).agg(
+        F.count("*").alias("location_count"),
+        F.sum("predicted_annual_sales").alias("total_predicted_sales"),
+        F.avg("predicted_annual_sales").alias("avg_predicted_sales"),
+    )
+
+
+def seed_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten seed sites with the highest predicted annual sales, before any cut."""
+    order = [F.desc("predicted_annual_sales"), F.asc("store_number")]
+    return ranking.leaderboard(_run(spark, folder).seed_scores, order, 10).select(
+        "rank", "store_number", "city", "total_population", "total_poi_count", "distance_to_valuemart_miles",
+        "predicted_annual_sales", "predicted_monthly_sales",
+    )
+
+
 def final_selection_save(spark: SparkSession, folder: str) -> DataFrame:
     """Full candidate rows of the chosen sites, replacing the final expansion table."""
     r = _run(spark, folder)
@@ -511,7 +533,7 @@ def final_selection_save(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_sales_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Whole job: reported sales per store with its class, written as the store sales table."""
-    return _persist(_run(spark, folder).store_sales_table, spark, "rmc_retail_location_sales")
+    return _persist(_run(spark, folder).store_sales_table, spark, "silver_store_sales")
 
 
 def store_driver_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -563,9 +585,10 @@ def _network(r: Run) -> DataFrame:
         F.max("annual_sales").alias("annual_sales")
     )
     addr = sites.one_per_store(r.store_sites.select("store_number", "latitude", "longitude", "address", "zip_code"))
-    areas = r.router_areas.filter(F.col("status") == "ok").select(
-        "store_number", geo.geometry_to_geojson(F.col("geometry")).alias("area_geojson")
+    bodies = r.table("router_responses").select(
+        "request_id", F.get_json_object("body", "$.features[0].geometry").alias("area_geojson")
     )
+    areas = r.router_areas.filter(F.col("status") == "ok").join(bodies, "request_id").select("store_number", "area_geojson")
     return (
         sales.join(r.store_rollup, "store_number")
         .join(addr.select("store_number", "address", "zip_code"), "store_number")
@@ -579,6 +602,18 @@ def store_network(spark: SparkSession, folder: str) -> DataFrame:
     return _persist(net, spark, "store_network", NETWORK_EXTRA + trade_areas.ROLLUP_COLUMNS)
 
 
+def store_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every store with reported sales, ranked by them."""
+    order = [F.desc("annual_sales"), F.asc("store_number")]
+    ranked = ranking.global_row_number(_network(_run(spark, folder)).transform(cut), order, "rank")
+    return ranked.select(F.col("rank").cast("long").alias("rank"), "store_number", "city", "annual_sales")
+
+
+def sales_driver_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of store sales with core figures, POI categories and demographic measures."""
+    return analysis.sales_driver_families(_network(_run(spark, folder)))
+
+
 def driver_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Mean trade-area POIs, young adults, high-income households and degree holders per store."""
     return analysis.driver_segments(_network(_run(spark, folder)))
@@ -637,7 +672,7 @@ def site_selection_run(spark: SparkSession, folder: str) -> DataFrame:
         ("gold_store_trade_area_features", trade_area_rollup),
         ("seed_points_expansion", seed_site_generation),
         ("gold_seed_points_expansion_top_25", seed_sales_prediction),
-        ("rmc_retail_location_sales", store_sales_analysis),
+        ("silver_store_sales", store_sales_analysis),
         ("store_network", store_network),
         ("gold_expansion_locations_final", final_selection_save),
     ]

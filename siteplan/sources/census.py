@@ -20,22 +20,33 @@ _GEO_FIELDS = ("state", "county", "tract", "block_group")
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    arr = F.from_json(F.col("body"), "array<array<string>>")
-    return responses.withColumn("_arr", arr)
+    # Brackets around the body make text after it an error.  The type of the parsed value
+    # tells strings from numbers and objects, which from_json would turn into text.
+    whole = F.concat(F.lit("["), "body", F.lit("]"))
+    strict = F.schema_of_variant(F.try_parse_json(whole)) == "ARRAY<ARRAY<ARRAY<STRING>>>"
+    arr = F.from_json(whole, "array<array<array<string>>>")
+    return responses.withColumn("_arr", F.when(strict & (F.size(arr) == 1), F.get(arr, F.lit(0))))
+
+
+def _header(arr: Column) -> Column:
+    return F.transform(F.get(arr, F.lit(0)), lambda h: F.when(h == "block group", F.lit("block_group")).otherwise(h))
 
 
 def _valid(arr: Column) -> Column:
-    header_len = F.size(arr[0])
+    header_len = F.size(F.get(arr, F.lit(0)))
+    header = _header(arr)
     return F.coalesce(
         arr.isNotNull()
         & (F.size(arr) >= 2)
-        & F.forall(arr, lambda r: r.isNotNull() & (F.size(r) == header_len)),
+        & F.forall(arr, lambda r: r.isNotNull() & (F.size(r) == header_len))
+        & F.forall(header, lambda h: h.isNotNull())
+        & (F.size(F.array_distinct(header)) == header_len),
         F.lit(False),
     )
 
 
 def response_status(responses: DataFrame) -> DataFrame:
-    """Each response with ``valid``: a header plus at least one row, all of equal length."""
+    """Each response with ``valid``: a header of distinct names plus at least one row, all strings or null and of equal length."""
     p = _parsed(responses)
     return p.withColumn("valid", _valid(F.col("_arr"))).drop("_arr")
 
@@ -48,7 +59,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 def census_response_rows(responses: DataFrame) -> DataFrame:
     """One row per data row of every valid response, with a header -> text map."""
     p = _parsed(responses).filter(_valid(F.col("_arr")))
-    header = F.transform(F.col("_arr")[0], lambda h: F.when(h == "block group", F.lit("block_group")).otherwise(h))
+    header = _header(F.col("_arr"))
     rows = p.select(
         "response_id", "state_fips", "county_fips", "survey_year", "fetched_at",
         header.alias("_h"),

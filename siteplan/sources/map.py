@@ -94,14 +94,15 @@ def file_ledger(
 ) -> DataFrame:
     """Append one ledger row per landed file; files already logged are marked ``existing``.
 
+    ``pattern`` names files or table folders in ``folder``; of a table, each part file is logged.
+
     Only file metadata is scanned (the ``content`` column is pruned).  The
     ledger is append-only, so a rerun after a stop just logs the files again as
     existing and never rewrites earlier rows.  Returns this run's rows.
     """
     files = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .load(folder)
+        .load(f"{folder.rstrip('/')}/{pattern}")
         .select(F.col("path").alias("osm_file_path"), F.col("length"))
     )
     if path_exists(spark, ledger_path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteplan.functions import geometry as geo
@@ -11,17 +11,22 @@ from siteplan.operators import regions
 AREA_COLUMNS = ["store_number", "request_id", "drive_time_minutes", "geometry", "area_sqkm", "status"]
 
 
+def first_vertex(geometry: Column) -> Column:
+    """The first vertex of a geometry, or null where there is none."""
+    return F.get(F.get(F.get(geometry, F.lit(0)), F.lit(0)), F.lit(0))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with its parsed geometry (null unless good) and a ``good`` flag.
 
     Good means HTTP 200 and a FeatureCollection whose first feature is a
-    Polygon or MultiPolygon.
+    Polygon or MultiPolygon with a vertex.
     """
     body = F.col("body")
     kind = F.get_json_object(body, "$.type")
     g = geo.geojson_geometry(F.get_json_object(body, "$.features[0].geometry"))
     parsed = responses.withColumn("geometry", F.when((F.col("status_code") == 200) & (kind == "FeatureCollection"), g))
-    ok = F.col("geometry").isNotNull() & (F.size("geometry") > 0)
+    ok = first_vertex(F.col("geometry")).isNotNull()
     return parsed.withColumn("good", F.coalesce(ok, F.lit(False)))
 
 
@@ -41,7 +46,7 @@ def latest_areas(parsed: DataFrame, grids: DataFrame) -> DataFrame:
         F.col("b.drive_time_minutes").alias("drive_time_minutes"),
         F.col("b.geometry").alias("geometry"),
     )
-    first = F.col("geometry")[0][0][0]
+    first = first_vertex(F.col("geometry"))
     located = regions.assign_state(
         best.withColumn("_fx", first["x"]).withColumn("_fy", first["y"]), grids, lon="_fx", lat="_fy"
     )

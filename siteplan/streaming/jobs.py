@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from siteplan.operators.pois import clean_pois
 from siteplan.sources.map import NODE_SCHEMA, extract_raw_pois
-from siteplan.sources.router import parse_responses
+from siteplan.sources.router import parse_responses, quarantined
 from siteplan.streaming.merge import committed_versions, merge_newest, snapshot_path
 
 ROUTER_SCHEMA = T.StructType(
@@ -78,13 +78,14 @@ def stream_router_areas(
     files_per_batch: int | None = None,
     wait: bool = True,
 ):
-    """Upsert the best router response per store as responses land."""
+    """Upsert the best router response per store as responses land; bad ones go to ``<target>_rejected``."""
     reader = spark.readStream.schema(ROUTER_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     responses = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        quarantined(batch).write.mode("overwrite").parquet(f"{target}_rejected/batch={batch_id}")
         merge_newest(router_candidates(batch), target, ["store_number"], ["good", "requested_at", "request_id"], batch_id + 1)
 
     query = (
