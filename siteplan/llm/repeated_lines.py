@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteplan.llm.hashing import SpanHasher, Words, pack_table, unpack_sorted, unpack_table, word_bytes
-from siteplan.llm.slices import LISTS, Slices, lists_table
+from siteplan.llm.hashing import SpanHasher, Words, pack_table, unpack_table, word_bytes
+from siteplan.llm.slices import LISTS, Slices, lists_table, received_from
 from siteplan.sources.tables import materialize
 
 RESULT = "doc_id long, n_lines long, removed array<struct<start:long,end:long>>, kept_text string"
@@ -41,8 +41,8 @@ def remove_repeated_lines(documents: DataFrame, mean_lines: int = 4, least_lines
         chunks = _Chunks(docs, mean_lines, least_lines)
         known, first = np.unique(chunks.hashes, return_index=True)
         out = []
-        for _, receiver, payload in lists:
-            held = [chunks.text(i) for i in first[np.searchsorted(known, unpack_sorted(payload))]]
+        for receiver, asked in received_from(lists):
+            held = [chunks.text(i) for i in first[np.searchsorted(known, asked)]]
             out.append((receiver, "chunks", _slice, pack_table(pa.table({"text": pa.array(held, pa.binary())}))))
         return lists_table(out)
 

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteplan.llm.hashing import Words, cover, extended, pack_table, runs, unpack_table, unpack_sorted, word_bytes
-from siteplan.llm.slices import LISTS, Slices, lists_table
+from siteplan.llm.hashing import Words, cover, extended, pack_table, runs, unpack_table, word_bytes
+from siteplan.llm.slices import LISTS, Slices, lists_table, received_from
 from siteplan.sources.tables import materialize
 
 #: Blocks in one automaton; more blocks make more automata, each within about 100 MB.
@@ -96,8 +96,7 @@ def _passages(number: int, docs: pa.Table, lists, window: int) -> pa.Table:
     starts, hashes = _window_hashes(words, window)
     known, first = np.unique(hashes, return_index=True)
     out = []
-    for _, receiver, payload in lists:
-        asked = unpack_sorted(payload)
+    for receiver, asked in received_from(lists):
         at = np.sort(starts[first[np.searchsorted(known, asked)]])
         new = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(words.owner[at], prepend=-1) != 0))
         last = np.append(new[1:], len(at)) - 1

@@ -26,6 +26,9 @@ from siteplan.llm.hashing import pack_sorted, pack_table, unpack_sorted, unpack_
 #: Text of one slice: small enough that a task's arrays over its bytes stay within a few hundred MB.
 SLICE_BYTES = 4 << 20
 
+#: Buckets answer with a list for each pair of slices; fewer buckets make fewer, longer lists.
+SLICES_A_BUCKET = 4
+
 LISTS = "slice int, kind string, sender int, payload binary"
 
 
@@ -67,7 +70,7 @@ class Slices:
         then slice, and yields (kind, sender, receivers, entries): which entries
         each receiving slice is told about.
         """
-        buckets = self.count
+        buckets = -(-self.count // SLICES_A_BUCKET)
 
         def send(_slice, documents, sent):
             hashes = hashes_of(documents, sent)
@@ -140,6 +143,15 @@ def received(lists: Iterator[tuple[str, int, bytes]]) -> dict[str, np.ndarray]:
     return {kind: np.sort(np.concatenate(found)) for kind, found in parts.items()}
 
 
+def received_from(lists: Iterator[tuple[str, int, bytes]]) -> Iterator[tuple[int, np.ndarray]]:
+    """All hashes a slice was told about, ascending, by sender."""
+    parts: dict[int, list[np.ndarray]] = {}
+    for _, sender, payload in lists:
+        parts.setdefault(sender, []).append(unpack_sorted(payload))
+    for sender, found in parts.items():
+        yield sender, np.sort(np.concatenate(found))
+
+
 def is_in(values: np.ndarray, ascending: np.ndarray | None) -> np.ndarray:
     """Which values are in an ascending list."""
     if ascending is None or not len(ascending):
