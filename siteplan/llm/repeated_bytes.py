@@ -25,6 +25,9 @@ from siteplan.llm.hashing import byte_hasher, cover, runs, scramble, sliding_min
 from siteplan.llm.slices import Slices, held_before, held_elsewhere, is_in, received
 from siteplan.sources.tables import materialize
 
+#: Each byte of a slice takes some 80 bytes of a task's memory.
+SLICE_BYTES = 2 << 20
+
 RESULT = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept_bytes binary"
 _RESULT = pa.schema(
     [
@@ -47,7 +50,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
     """
     if length < 4 or length % 2:
         raise ValueError("length must be even and at least 4")
-    slices = Slices(documents)
+    slices = Slices(documents, SLICE_BYTES)
 
     def step(name):
         def hashes_of(docs, lists):

@@ -64,7 +64,7 @@ def small_slices(monkeypatch, size=2000):
     from siteplan.llm import slices
 
     init = slices.Slices.__init__
-    monkeypatch.setattr(slices.Slices, "__init__", lambda self, docs: init(self, docs, size))
+    monkeypatch.setattr(slices.Slices, "__init__", lambda self, docs, *_: init(self, docs, size))
 
 
 def test_repeated_phrases_match_brute_force(spark, tmp_path, monkeypatch):
