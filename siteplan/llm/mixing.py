@@ -115,7 +115,8 @@ class Mix:
             "number", "start", "block", F.greatest(F.lit(0), F.col("block") * b - F.col("start")).alias("first"),
             F.least("_size", (F.col("block") + 1) * b - F.col("start")).alias("last"),
         )
-        return inside.join(self.slots(), ["number", "block"])
+        # Slots come from a few rows per source, which makes them look small enough to broadcast; they grow with the corpus.
+        return inside.join(self.slots().hint("merge"), ["number", "block"])
 
     def taken(self) -> DataFrame:
         """doc_id, size, source_size, target and taken (words, repeats counted) of every document."""
