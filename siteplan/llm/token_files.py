@@ -128,7 +128,7 @@ def _encoded(batches, tokenizer_file: str, end_id: int, by_word: bool, bounds):
         if by_word:
             ids = _by_word(tokenizer, texts, _known_words.setdefault(tokenizer_file, {}))
         else:
-            ids = (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False))
+            ids = (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
         rows = [np.frombuffer(own + end, "<u4") for own in ids]
         columns = [
             pa.array(range_of(batch.column("doc_id"), bounds), pa.int32()),
@@ -145,7 +145,7 @@ def _by_word(tokenizer, texts: list[str], known: dict[str, bytes]):
     for text in texts:
         words = _WORD.findall(text)
         new = [word for word in set(words) if word not in known]
-        for word, code in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
+        for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = np.array(code.ids, "<u4").tobytes()
         yield b"".join(map(known.__getitem__, words))
 
