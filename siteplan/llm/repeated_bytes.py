@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteplan.llm.hashing import byte_hasher, cover, runs, scramble, sliding_minimum, utf8_buffer
+from siteplan.llm.hashing import byte_hasher, cover, distinct, runs, scramble, sliding_minimum, utf8_buffer
 from siteplan.llm.slices import Slices, held_before, held_elsewhere, is_in, received
 from siteplan.sources.tables import materialize
 
@@ -54,7 +54,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
 
     def step(name):
         def hashes_of(docs, lists):
-            return np.unique(getattr(_Positions(docs, length), name)(received(lists)))
+            return distinct(getattr(_Positions(docs, length), name)(received(lists)))
 
         return hashes_of
 
@@ -111,7 +111,7 @@ class _Positions:
             within[max(end - self.length + 1, 0) : end] = False
         least = least[within]
         least = least[np.diff(least, prepend=np.uint64(2**64 - 1)) != 0]
-        return np.unique((least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64))
+        return distinct((least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64))
 
     def _earlier_here(self, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Which keys a document of this slice with a smaller id has too."""
