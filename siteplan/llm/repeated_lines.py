@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteplan.llm.hashing import SpanHasher, Words, pack_table, unpack_table, word_bytes
+from siteplan.llm.hashing import SpanHasher, Words, distinct, pack_table, unpack_table, word_bytes
 from siteplan.llm.slices import LISTS, Slices, lists_table, received_from
 from siteplan.sources.tables import materialize
 
@@ -35,7 +35,7 @@ def remove_repeated_lines(documents: DataFrame, mean_lines: int = 4, least_lines
     slices = Slices(documents)
 
     def hashes_of(docs, _lists):
-        return np.unique(_Chunks(docs, mean_lines, least_lines).hashes)
+        return distinct(_Chunks(docs, mean_lines, least_lines).hashes)
 
     def texts(_slice, docs, lists):
         chunks = _Chunks(docs, mean_lines, least_lines)
