@@ -28,10 +28,20 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; of rows that share that id, one."""
-    first = near_copies.near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    ids = docs.agg(F.count("doc_id").alias("n"), F.count_distinct("doc_id").alias("ids")).first()
-    return (docs if ids.n == ids.ids else docs.dropDuplicates(["doc_id"])).join(first, "doc_id", "left_semi")
+    """One document of each group of near copies: the one with the smallest id.
+
+    Where ids are missing or repeat, rows are numbered by id (null last) and text
+    first, so that different documents aren't taken for one.
+    """
+    ids = docs.agg(F.count("*").alias("n"), F.count_distinct("doc_id").alias("different")).first()
+    if ids.n == ids.different:
+        return docs.join(_first_of_groups(docs), "doc_id", "left_semi")
+    rows = docs.orderBy(F.asc_nulls_last("doc_id"), "text").select(
+        F.monotonically_increasing_id().alias("doc_id"), F.struct(*map(_column, docs.columns)).alias("document")
+    )
+    numbered = materialize(rows, "numbered-documents")
+    first = _first_of_groups(numbered.select("doc_id", "document.text"))
+    return numbered.join(first, "doc_id", "left_semi").select("document.*")
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _column(name: str):
     return F.col(f"`{name}`")
+
+
+def _first_of_groups(docs: DataFrame) -> DataFrame:
+    return near_copies.near_copy_groups(docs).where("doc_id = component_id").select("doc_id")

@@ -28,3 +28,12 @@ def test_run_on_no_documents(spark, tmp_path, small):
         table = spark.read.parquet(f"{small}/{name}.parquet")
         (table.limit(0) if name == "documents" else table).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_near_copy_stage_keeps_different_documents_without_unique_ids(spark, small):
+    one, two, three = ("the river bends past the old mill", "seven lamps burn in an empty hall", "nobody counted the boats that night")
+    rows = [(None, one, "a"), (None, two, "b"), (5, three, "c"), (5, one, "d"), (5, three, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, document string")
+    got = corpus_pipeline.without_near_copies(spark, docs, small)
+    assert got.dtypes == docs.dtypes
+    assert sorted(r.text for r in got.collect()) == sorted([one, two, three])
