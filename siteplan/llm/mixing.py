@@ -22,6 +22,8 @@ from siteplan.sources.tables import materialize
 BLOCK = 64
 #: Blocks of one source whose slots a row first stands for.
 _STRIDE = 4096
+#: Such rows that one task turns into slots.
+_STRIDES_A_TASK = 32
 #: Documents that one running total covers.
 _GROUP = 20_000
 
@@ -93,7 +95,9 @@ class Mix:
         strides = self.sources.where("slots > 0").select(
             "number", "blocks", "slots", F.explode(F.expr(f"sequence(0L, (slots - 1) div {_STRIDE})")).alias("stride")
         )
-        each = strides.repartition("number", "stride").select(
+        # A fixed number of tasks: these few rows would otherwise be merged into one, which then makes every slot.
+        total = self.sources.agg(F.sum("slots")).first()[0] or 0
+        each = strides.repartition(1 + total // (_STRIDE * _STRIDES_A_TASK), "number", "stride").select(
             "number", "blocks", F.explode(F.expr(f"sequence(stride * {_STRIDE}, least(slots, (stride + 1) * {_STRIDE}) - 1)")).alias("slot")
         )
         # Swap-or-not: in each step, i and its mirror image change places or both stay, so the map is one to one.
