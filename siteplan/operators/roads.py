@@ -1,10 +1,9 @@
 """Road graph, drive-time reachability and drive-time trade areas.
 
-Reachability is a bounded multi-source Bellman–Ford over DataFrames: all sites
-relax their frontier together, each round joins the frontier to the edge list
-on the node id, keeps only paths within each site's budget, and carries forward
-only the (site, node) pairs whose time improved.  Each round's state is
-checkpointed to the shared checkpoint folder, so lineage stays short and a lost
+Reachability is a bounded multi-source Bellman–Ford over DataFrames.  Roads are
+first cut into spans between junctions; then all sites advance together, one
+junction a round, and only from where their time improved.  Each round's new times
+are written to the shared checkpoint folder, so lineage stays short and a lost
 executor only replays one round.
 """
 
@@ -12,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteplan.config import (
@@ -27,9 +26,7 @@ from siteplan.config import (
 from siteplan.functions import grid
 from siteplan.functions.distance import in_range, metres
 from siteplan.operators import proximity
-from siteplan.sources.tables import checkpoint_root, materialize, remove_materialized
-
-MAX_ROUNDS = 100000
+from siteplan.sources.tables import cut, materialize
 
 
 def node_positions(nodes: DataFrame) -> DataFrame:
@@ -87,93 +84,63 @@ def snap_sites(sites: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFram
     return proximity.nearest(probes, targets, ["store_number"], target_id="node_id").select("store_number", "node_id")
 
 
-def local_edges(snapped: DataFrame, budgets: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges whose start lies within the farthest distance any site can drive in its budget.
+def road_spans(edges: DataFrame, starts: DataFrame, longest: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches of road that begin at a junction, and those among them that end at one.
 
-    A path of t seconds is at most t x top speed long, so no reachable node lies
-    farther than that from its site's start node.  A tile semi-join keeps only
-    those edges, so each relaxation round scans the sites' neighbourhoods
-    instead of the whole road network.
+    A junction is a start node or a node with more than two neighbours.  Between
+    junctions a road has no choices, so one row (root, node_id, seconds) for each node
+    along it says all.  The way back to the root is found by pointer doubling: each
+    round doubles the edges covered, and what takes over ``longest`` seconds goes, so
+    even closed loops end after a few rounds.
     """
-    top_mps = max(FAST_SPEED_KMH, SLOW_SPEED_KMH) / 3.6
-    pos = node_positions(nodes)
-    starts = snapped.join(budgets, "store_number").join(pos, "node_id").select(
-        "latitude", "longitude", (F.col("budget") * F.lit(top_mps)).alias("reach_m")
-    )
-    far = starts.agg(F.max("reach_m")).first()[0]
-    e = edges.select(F.col("src").alias("node_id"), "dst", F.col("seconds").alias("w"))
-    if far is None:
-        return e.limit(0)
-    radius_miles = float(far) / 1609.344 + 0.01
-    tile = proximity.tile_size(radius_miles)
-    covered = starts.select(
-        F.explode(proximity.probe_tiles(F.col("latitude"), F.col("longitude"), radius_miles, tile)).alias("t")
-    ).select(F.col("t.tx").alias("_tx"), F.col("t.ty").alias("_ty")).distinct()
-    src_tiles = e.join(pos, "node_id").select(
-        "node_id", "dst", "w",
-        F.floor(F.col("longitude") / tile).alias("_tx"), F.floor(F.col("latitude") / tile).alias("_ty"),
-    )
-    return src_tiles.join(covered, ["_tx", "_ty"], "left_semi").select("node_id", "dst", "w")
-
-
-def _relax(best: DataFrame, e: DataFrame, key: list[str]) -> DataFrame:
-    """One Bellman–Ford round: extend improved rows by one edge and keep strict improvements."""
-    frontier = best.filter(F.col("improved"))
-    cand = (
-        frontier.join(e, "node_id")
-        .select("store_number", F.col("dst").alias("node_id"), (F.col("seconds") + F.col("w")).alias("s"), "budget")
-        .filter(F.col("s") <= F.col("budget"))
-        .groupBy(*key)
-        .agg(F.min("s").alias("s"), F.first("budget").alias("b"))
-    )
-    merged = best.drop("improved").join(cand, key, "full_outer")
-    better = F.col("s").isNotNull() & (F.col("seconds").isNull() | (F.col("s") < F.col("seconds")))
-    return merged.select(
-        *key,
-        F.when(better, F.col("s")).otherwise(F.col("seconds")).alias("seconds"),
-        F.coalesce(F.col("budget"), F.col("b")).alias("budget"),
-        F.coalesce(better, F.lit(False)).alias("improved"),
-    )
-
-
-def reachable_nodes(sites: DataFrame, edges: DataFrame, nodes: DataFrame, budget_col: str = "budget_seconds",
-                    steps_per_job: int = 1, prune: bool = False) -> DataFrame:
+    ends = edges.select("src", "dst")
+    neighbours = ends.union(ends.select("dst", "src")).distinct().groupBy(F.col("src").alias("node_id")).count()
+    junctions = materialize(neighbours.where("count > 2").select("node_id").union(starts.select("node_id")).distinct(), "junctions")
+    from_junction = F.col("src") == F.col("node_id")
+    near = F.col("seconds") <= longest
+    done = materialize(edges.join(junctions, from_junction, "left_semi").where(near).select(F.col("src").alias("root"), "src", "dst", "seconds"), "spans")
+    # An edge from any other node goes on from the one edge that reaches it from its other side.
+    before = ends.select(F.col("src").alias("before_src"), F.col("dst").alias("before_dst"))
+    inner = edges.join(junctions, from_junction, "left_anti").where(near)
+    waiting = inner.join(before, (F.col("src") == F.col("before_dst")) & (F.col("dst") != F.col("before_src")))
+    waiting = materialize(waiting.select("src", "dst", "seconds", "before_src", "before_dst"), "spans")
+    link = F.expr("w.before_src = b.src and w.before_dst = b.dst")
+    total = (F.col("w.seconds") + F.col("b.seconds")).alias("seconds")
+    while not waiting.isEmpty():
+        w = waiting.alias("w")
+        rooted = w.join(done.alias("b"), link).select("b.root", "w.src", "w.dst", total).where(near)
+        further = w.join(waiting.alias("b"), link).select("w.src", "w.dst", total, "b.before_src", "b.before_dst").where(near)
+        done, waiting = done.union(materialize(rooted, "spans")), materialize(further, "spans")
+    spans = done.groupBy("root", F.col("dst").alias("node_id")).agg(F.min("seconds").alias("seconds")).transform(cut)
+    return spans, spans.join(junctions, "node_id", "left_semi")
+
+
+def reachable_nodes(sites: DataFrame, edges: DataFrame, nodes: DataFrame, budget_col: str = "budget_seconds") -> DataFrame:
     """Least driving seconds from each site to every node within its budget.
 
-    ``sites`` has store_number, latitude, longitude and a budget in seconds.
-    ``steps_per_job`` relaxation rounds run inside one Spark job before the
-    state is written out; extra rounds after convergence change nothing.  With
-    ``prune`` the edge list is first cut to the sites' drive-time neighbourhoods
-    (worth it when sites are sparse relative to the road network).
+    ``sites`` has store_number, latitude, longitude and a budget in seconds.  Rounds
+    go from junction to junction and write only the times they improve; the nodes in
+    between follow in one join at the end.
     """
-    spark = sites.sparkSession
-    checkpoint_root(spark)
     key = ["store_number", "node_id"]
-    snapped = snap_sites(sites, edges, nodes)
     budgets = sites.select("store_number", F.col(budget_col).cast("long").alias("budget"))
-    best = materialize(
-        snapped.join(budgets, "store_number").select(
-            *key, F.lit(0).cast("long").alias("seconds"), "budget", F.lit(True).alias("improved")
-        ),
-        "reach",
-    )
-    all_edges = edges.select(F.col("src").alias("node_id"), "dst", F.col("seconds").alias("w"))
-    e = materialize(local_edges(snapped, budgets, edges, nodes) if prune else all_edges, "reach-edges")
-    pending = True
-    for _ in range(MAX_ROUNDS):
-        if not pending:
-            break
-        step = best
-        for _ in range(steps_per_job):
-            step = _relax(step, e, key)
-        seen = Observation()
-        previous = best
-        best = materialize(step.observe(seen, F.count_if(F.col("improved")).alias("n")), "reach")
-        pending = seen.get["n"] > 0
-        remove_materialized(previous)
-    else:
-        raise RuntimeError("reachability did not converge within the round limit")
-    return best.select(*key, "seconds")
+    snapped = snap_sites(sites, edges, nodes).join(budgets, "store_number")
+    latest = materialize(snapped.select(*key, F.lit(0).cast("long").alias("seconds"), "budget"), "reach")
+    spans, hops = road_spans(edges, latest, latest.agg(F.max("budget")).first()[0] or 0)
+    hops = materialize(hops.select(F.col("root").alias("node_id"), F.col("node_id").alias("to"), F.col("seconds").alias("more")), "hops")
+    total = F.col("seconds") + F.col("more")
+    times = latest
+    while not latest.isEmpty():
+        onward = latest.join(hops, "node_id").where(total <= F.col("budget")).groupBy("store_number", F.col("to").alias("node_id"))
+        found = onward.agg(F.min(total).alias("seconds"), F.first("budget").alias("budget")).alias("n")
+        no_better = F.expr("n.store_number = t.store_number and n.node_id = t.node_id and t.seconds <= n.seconds")
+        latest = materialize(found.join(times.alias("t"), no_better, "left_anti"), "reach")
+        times = times.union(latest)
+    best = times.groupBy(*key).agg(F.min("seconds").alias("seconds"), F.first("budget").alias("budget")).transform(cut)
+    along = spans.select(F.col("root"), F.col("node_id").alias("to"), F.col("seconds").alias("more"))
+    between = best.join(along, F.col("node_id") == F.col("root")).where(total <= F.col("budget"))
+    every = best.select(*key, "seconds").union(between.select("store_number", "to", total))
+    return every.groupBy(*key).agg(F.min("seconds").alias("seconds")).transform(cut)
 
 
 def _hex_extent(phi: Column) -> Column:
@@ -256,7 +223,7 @@ def trade_areas(sites: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFra
         attrs.join(cells, "store_number", "left")
         .join(counts, "store_number", "left")
         .withColumn("status", F.when(F.col("cell_id").isNull(), "unroutable").otherwise("ok"))
-        .withColumn("area_sqkm", F.when(F.col("_n").isNotNull(), F.col("_n") * F.lit(CELL_AREA_KM2)))
+        .withColumn("area_sqkm", F.coalesce("_n", F.lit(0)) * F.lit(CELL_AREA_KM2))
         .drop("_n")
     )
     return routed.select(

@@ -139,20 +139,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def remove_materialized(df: DataFrame) -> None:
-    """Delete the files of a table that ``materialize`` wrote in this run."""
-    files = df.inputFiles()
-    if not files:
-        return
-    folder = files[0].rsplit("/", 1)[0]
-    if "/tables/" not in folder:
-        return
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def cut(df: DataFrame) -> DataFrame:
     """Cut lineage: ``materialize`` under a generic label (use with ``DataFrame.transform``)."""
     return materialize(df, "stage")
