@@ -93,6 +93,22 @@ def _symbols(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return padded, size + ORDER * np.arange(len(ends)), number
 
 
+def _in_steps(texts: list[str | None]):
+    """All texts in lists of pieces with at most ``_STEP`` characters together, and whose pieces they are."""
+    docs, pieces, size = [], [], 0
+    for doc, text in enumerate(texts):
+        for at in range(0, len(text or ""), _STEP):
+            piece = text[at : at + _STEP]
+            if pieces and size + len(piece) > _STEP:
+                yield docs, pieces
+                docs, pieces, size = [], [], 0
+            docs.append(doc)
+            pieces.append(piece)
+            size += len(piece)
+    if pieces:
+        yield docs, pieces
+
+
 def _grams(codes: np.ndarray, length: int, ends: np.ndarray | slice) -> np.ndarray:
     """Hashes of the n-grams that end at the given places, which have ORDER characters before them."""
     at = (lambda back: codes[ends.start - back : ends.stop - back]) if isinstance(ends, slice) else (lambda back: codes[ends - back])
@@ -187,19 +203,20 @@ class LanguageModel:
         return out
 
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy of each text per character, by language, and its number of letters."""
-        codes, starts, letters = _symbols(texts)
-        sums = np.zeros((len(texts), len(self.languages)))
-        for low in range(ORDER, len(codes), _STEP):
-            high = min(low + _STEP, len(codes))
-            logs = self._log_chances(codes[low - ORDER : high])
-            first, last = np.searchsorted(starts, low, side="right") - 1, np.searchsorted(starts, high)
-            for doc in range(first, last):
-                a, b = max(starts[doc] + ORDER, low), min(starts[doc + 1], high)
-                if b > a:
-                    sums[doc] -= logs[a - low : b - low].sum(axis=0)
-        sizes = np.maximum(np.diff(starts) - ORDER, 1)
-        return sums / sizes[:, None], letters
+        """Cross-entropy of each text per character, by language, and its number of letters.
+
+        Memory stays the same however long a text is: it is scored in pieces of ``_STEP``
+        characters, each of which begins afresh.
+        """
+        sums, sizes, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+        for docs, pieces in _in_steps(texts):
+            codes, starts, own_letters = _symbols(pieces)
+            logs = self._log_chances(codes)
+            for i, doc in enumerate(docs):
+                sums[doc] -= logs[starts[i] : starts[i + 1] - ORDER].sum(axis=0)
+            np.add.at(sizes, docs, np.diff(starts) - ORDER)
+            np.add.at(letters, docs, own_letters)
+        return sums / np.maximum(sizes, 1)[:, None], letters
 
     def _calibrate(self, texts: dict[str, list[str]]) -> None:
         """What documents that the models haven't learned from show: mean, spread, and spread per letter."""
