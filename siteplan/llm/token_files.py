@@ -37,7 +37,7 @@ FITTING = 0.95
 #: Text whose ids go into one part.
 PART_BYTES = 16 << 20
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _known_words: dict[str, dict[str, bytes]] = {}
