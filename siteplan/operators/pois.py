@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteplan.config import ADDRESS_KEYS, POI_CATEGORIES
-from siteplan.functions.distance import in_range
+from siteplan.functions.distance import in_range, metres
+from siteplan.operators import proximity
+from siteplan.operators.components import connected
 from siteplan.sources.map import require_rows
+from siteplan.sources.tables import materialize
 
 # Any Unicode white space at either end of a tag value.
 _EDGE_SPACE = r"^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
@@ -65,6 +68,30 @@ def poi_cleaning_job(raw: DataFrame, ingested_at: dt.datetime, out_path: str | N
     return clean
 
 
+def deduplicate_pois(pois: DataFrame, within_metres: float = 50.0) -> DataFrame:
+    """Every place once, though several map nodes may stand for it.
+
+    POIs are one place if category, subcategory and name are the same but for case
+    and outer white space, and they lie ``within_metres`` of each other, directly or
+    over others in between.  The smallest osm_id stays, with ``duplicate_count``
+    others.  POIs without a name stand for themselves.  ``osm_id`` must be unique.
+    """
+    label = F.array(*(F.lower(strip_edges(F.col(c))) for c in ("poi_category", "poi_subcategory", "name")))
+    rows = pois.withColumns({"_node": F.col("osm_id").cast("long"), "_label": F.when(strip_edges(F.col("name")) != "", label)})
+    spot = ["_label", "latitude", "longitude"]
+    named = rows.where("_label is not null").select("_node", *spot)
+    # Nodes at the very same spot are one row in the search.
+    spots = materialize(named.groupBy(*spot).agg(F.min("_node").alias("_spot")), "spots")
+    others = spots.select("_label", F.col("_spot").alias("_other"), F.col("latitude").alias("t_latitude"), F.col("longitude").alias("t_longitude"))
+    near = proximity.within_radius(spots, others, within_metres / 1600, group_cols=["_label"])  # a little wider
+    apart = metres(F.col("latitude"), F.col("longitude"), F.col("t_latitude"), F.col("t_longitude"))
+    links = near.where((F.col("_other") < F.col("_spot")) & (apart <= within_metres)).select(F.col("_other").alias("a"), F.col("_spot").alias("b"))
+    groups = connected(links).withColumnRenamed("node", "_spot")
+    places = named.join(spots, spot).join(groups, "_spot", "left").groupBy(F.coalesce("component_id", "_spot").alias("_node")).count()
+    kept = rows.join(places, "_node", "left").where("_label is null or count is not null")
+    return kept.withColumn("duplicate_count", F.coalesce(F.col("count") - 1, F.lit(0))).drop("_node", "_label", "count")
+
+
 def raw_poi_profile(raw: DataFrame) -> DataFrame:
     """Rows; distinct ids and types; rows with coordinates, with tags and without tags."""
     has_tags = F.col("tags").isNotNull() & (F.size(F.col("tags")) > 0)

@@ -207,6 +207,20 @@ def trade_area_cells(reach: DataFrame, sites: DataFrame, edges: DataFrame, nodes
     return node_cells.unionByName(edge_cells).distinct()
 
 
+def drive_time_cells(sites: DataFrame, edges: DataFrame, nodes: DataFrame, minutes: tuple[int, ...]) -> DataFrame:
+    """(store_number, drive_time_minutes, cell_id) of every cell that each site reaches in each time.
+
+    Roads are searched once, for the longest time.
+    """
+    reach = reachable_nodes(sites.withColumn("budget_seconds", F.lit(60 * max(minutes))), edges, nodes)
+    band = F.explode(F.array(*map(F.lit, minutes))).alias("drive_time_minutes")
+    key = F.struct("store_number", "drive_time_minutes").alias("store_number")
+    budget = (F.col("drive_time_minutes") * 60).alias("budget_seconds")
+    banded = sites.select("store_number", "lon0", "lat0", band).select(key, "lon0", "lat0", budget)
+    times = reach.select("*", band).where("seconds <= drive_time_minutes * 60").select(key, "node_id", "seconds")
+    return trade_area_cells(times, banded, edges, nodes).where("cell_id is not null").select("store_number.*", "cell_id")
+
+
 def trade_areas(sites: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Drive-time trade area per site as grid cells, with class, score, minutes and area.
 

@@ -164,11 +164,14 @@ class Run:
         norm = sites.normalize_sites(self.seeds)
         return sites.site_urbanicity(norm, self.grids, self.urbanicity, self.drive_times).transform(cut)
 
+    @cached_property
+    def seed_routed(self) -> DataFrame:
+        return roads.trade_areas(self.seed_classes, self.edges, self.table("map_nodes")).transform(cut)
+
     @cached_property
     def seed_rollup(self) -> DataFrame:
-        routed = roads.trade_areas(self.seed_classes, self.edges, self.table("map_nodes"))
         norm = sites.normalize_sites(self.seeds)
-        return trade_areas.trade_area_rollup(routed, self.cell_features, norm, self.run_at).transform(cut)
+        return trade_areas.trade_area_rollup(self.seed_routed, self.cell_features, norm, self.run_at).transform(cut)
 
     @cached_property
     def seed_scores(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from siteplan.config import ALL_MEASURES, SelectionRule
 from siteplan.functions import geometry as geo
-from siteplan.operators import analysis, features, pois, ranking, regions, roads, scoring, sites, trade_areas
+from siteplan.operators import analysis, coverage, features, pois, ranking, regions, roads, scoring, sites, trade_areas
 from siteplan.plans.context import Run
 from siteplan.sources import census, map as mapsrc, router
 from siteplan.sources.tables import cut, layer_path, new_run_id, read_layer, read_table, write_layer
@@ -710,3 +710,49 @@ def cell_geojson_export(spark: SparkSession, folder: str) -> DataFrame:
     path = layer_path(spark, "export_cell_features")
     cells.select(feature.alias("feature")).write.mode("overwrite").text(path)
     return spark.read.text(path).withColumnRenamed("value", "feature")
+
+
+AREA_COLUMNS = ["store_number", "cell_id", "urbanicity_category", "urbanicity_score", "drive_time_minutes", "area_sqkm", "status"]
+
+
+def seed_trade_area_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver job: drive-time trade area of every seed site as grid cells, written."""
+    return _persist(_run(spark, folder).seed_routed, spark, "silver_seed_trade_areas", AREA_COLUMNS)
+
+
+def _candidate_people(r: Run) -> DataFrame:
+    kept = r.seed_routed.join(r.seed_predictions.select("store_number"), "store_number", "left_semi")
+    return coverage.area_people(kept, r.cell_features)
+
+
+def trade_area_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells and people that each candidate site would share with each own store."""
+    r = _run(spark, folder)
+    return coverage.area_overlap(_candidate_people(r), coverage.area_people(r.store_routed, r.cell_features))
+
+
+def coverage_site_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The five candidates that together bring the most people not yet served into a trade area."""
+    r = _run(spark, folder)
+    own = coverage.area_people(r.store_routed, r.cell_features)
+    chosen = coverage.choose_for_coverage(r.seed_predictions, _candidate_people(r), own)
+    schema = (
+        "rank int, store_number string, latitude double, longitude double, predicted_annual_sales bigint, "
+        "added_population bigint, covered_population bigint"
+    )
+    return spark.createDataFrame([tuple(c[part.split()[0]] for part in schema.split(", ")) for c in chosen], schema)
+
+
+def drive_time_bands(spark: SparkSession, folder: str, minutes: tuple[int, ...] = (5, 10, 15, 20, 30)) -> DataFrame:
+    """Area, people, POIs and competitors within each drive time of each own store; the cells are written."""
+    r = _run(spark, folder)
+    cells = roads.drive_time_cells(r.store_classes, r.edges, r.table("map_nodes"), minutes)
+    cells = cells.join(r.store_classes.select("store_number", "state_fips"), "store_number")
+    return coverage.band_totals(r.store_classes, _persist(cells, spark, "silver_store_drive_time_cells"), r.cell_features, minutes)
+
+
+def poi_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver job: clean POIs of the newest map nodes with every place once, written."""
+    r = _run(spark, folder)
+    clean = pois.clean_pois(mapsrc.extract_raw_pois(poi_latest_version_merge(spark, folder)), r.run_at).drop("ingestion_timestamp")
+    return _persist(pois.deduplicate_pois(clean.transform(cut)), spark, "silver_osm_places")
