@@ -70,3 +70,13 @@ def test_odd_texts_have_no_language(spark, small):
     nothing = language.predict_language(table, learned.limit(0)).collect()
     assert {(r.lang_pred, r.score, r.rejected) for r in nothing} == {("und", 0.0, True)}
     assert language.predict_language(table.limit(0), learned).count() == 0
+
+
+def test_long_texts_are_scored_in_pieces(monkeypatch):
+    model = language.LanguageModel({"en": ["the cat sat on the mat and the dog lay by the door"] * 6, "de": ["der hund lag vor der tür und die katze auf der matte"] * 6})
+    texts = ["the dog sat by the mat " * 40, None, "", "die katze lag vor der tür " * 30]
+    whole, letters = model.entropies(texts)
+    monkeypatch.setattr(language, "_STEP", 230)
+    parts, same = model.entropies(texts)
+    assert letters.tolist() == same.tolist() and abs(whole - parts).max() < 0.2
+    assert parts[0].argmin() == 1 and parts[3].argmin() == 0
