@@ -1,7 +1,7 @@
 """Removal of multi-line chunks that repeat anywhere in a corpus.
 
-Lines are grouped into chunks whose boundaries depend only on the two lines
-around them, so an inserted line moves no boundary but its own.  Slices of
+Lines are grouped into chunks whose boundaries depend only on the few lines
+around them, so an inserted line moves no boundary but those near it.  Slices of
 documents learn which chunks others hold (see ``slices``), each holder passes a
 chunk's bytes to the next one, and a chunk goes only if those bytes are equal.
 """
@@ -27,7 +27,8 @@ def remove_repeated_lines(documents: DataFrame, mean_lines: int = 4, least_lines
 
     Earlier means a smaller doc_id, or the same document further up; rows that share
     an id count in the order of their texts.  Chunks have ``mean_lines`` lines on
-    average.  Lines end at line feeds, and empty ones belong to no chunk and stay.
+    average, or 2 * ``least_lines`` - 1 if that is more, and every line of a text with
+    ``least_lines`` lines or more lies in one.  Lines end at line feeds, and empty ones belong to no chunk and stay.
     Returns one row per document: its number of lines that aren't empty, the
     removed spans among them and the text without them.  Null texts count as
     empty; an empty table gives an empty result; other columns are ignored.
@@ -68,16 +69,37 @@ def _next_holder(hashes: np.ndarray, holders: np.ndarray):
     yield "wanted", holders[later], holders[later - 1], later
 
 
+def _edges(lines: Words, mean_lines: int, least_lines: int) -> np.ndarray:
+    """The lines at which chunks begin, and the end.
+
+    A chunk begins between two lines whose hash is the least among those of the
+    pairs around it, so no two begin within ``least_lines`` lines.  None begins that
+    close to either end of a text: a short rest belongs to the chunk beside it.
+    """
+    pairs, owner, number = SpanHasher(lines.hashes).windows(2), lines.owner, np.arange(len(lines.hashes))
+    before = max((mean_lines - 1) // 2, least_lines - 1)
+    after = max(mean_lines - 1 - before, least_lines - 1)
+    least = np.ones(len(pairs), dtype=bool)
+    for step in range(1, max(before, after) + 1):
+        apart = owner[: max(len(pairs) - step, 0)] != owner[step + 1 :]
+        if step <= after:
+            least[:-step] &= apart | (pairs[:-step] <= pairs[step:])
+        if step <= before:
+            least[step:] &= apart | (pairs[step:] < pairs[:-step])
+    room = np.minimum(number - lines.first[owner], lines.first[owner + 1] - number)
+    cut = np.zeros(len(number) + 1, dtype=bool)
+    cut[1:-1] = least & (room[1:] >= least_lines)
+    cut[lines.first] = True
+    return np.flatnonzero(cut)
+
+
 class _Chunks:
     """The content-defined line chunks of one slice; ``first`` and ``last`` are line numbers."""
 
     def __init__(self, docs: pa.Table, mean_lines: int, least_lines: int):
         self.docs, self.lines = docs, Words(docs["text"], word_bytes(b"\n"))
         lines = self.lines
-        cut = np.ones(len(lines.hashes) + 1, dtype=bool)
-        cut[1:-1] = SpanHasher(lines.hashes).windows(2) % np.uint64(mean_lines) == 0
-        cut[lines.first] = True
-        edges = np.flatnonzero(cut)
+        edges = _edges(lines, mean_lines, least_lines)
         long = np.diff(edges) >= least_lines
         self.first, self.last = edges[:-1][long], edges[1:][long]
         self.hashes = SpanHasher(lines.hashes).spans(self.first, self.last)

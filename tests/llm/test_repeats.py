@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from siteplan.llm import repeated_bytes, repeated_phrases
+from siteplan.llm import repeated_bytes, repeated_lines, repeated_phrases
 
 
 def corpus(seed: int):
@@ -92,3 +92,28 @@ def test_empty_tables_and_repeated_ids(spark):
     kept = repeated_phrases.remove_repeated_phrases(twice).collect()
     assert sorted(len(r.kept_text) for r in kept) == [0, 0, len(text)]
     assert sorted(len(r.removed) for r in repeated_bytes.remove_repeated_bytes(twice).collect()) == [0, 0, 0]
+
+
+def test_later_copies_of_several_lines_go_whole(spark, monkeypatch):
+    small_slices(monkeypatch)
+    rng = random.Random(5)
+    texts = ["\n".join(f"line {rng.randrange(10**9)}" for _ in range(2 + i % 11)) for i in range(150)]
+    docs = list(enumerate(texts + texts)) + [(900, "alone"), (901, "alone"), (902, None), (903, "")]
+    got = {r.doc_id: r for r in repeated_lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [got[i].kept_text for i in range(150)] == texts
+    assert {got[i].kept_text for i in range(150, 300)} == {""}
+    assert [got[i].kept_text for i in range(900, 904)] == ["alone", "alone", "", ""]
+
+
+def test_chunks_have_enough_lines_and_leave_none_out():
+    import pyarrow as pa
+
+    rng = random.Random(6)
+    texts = ["\n".join(str(rng.randrange(50)) for _ in range(rng.randrange(40))) for _ in range(200)]
+    for mean, least in ((4, 2), (2, 2), (8, 3), (1, 1)):
+        chunks = repeated_lines._Chunks(pa.table({"doc_id": range(200), "text": texts}), mean, least)
+        assert min(chunks.last - chunks.first) >= least
+        assert sum(chunks.last - chunks.first) == sum(n for n in (len(t.split()) for t in texts) if n >= least)
+        # A text is cut alike whatever stands before and after it.
+        alone = [repeated_lines._Chunks(pa.table({"doc_id": [0], "text": [t]}), mean, least) for t in texts]
+        assert [h for c in alone for h in c.hashes] == list(chunks.hashes)
