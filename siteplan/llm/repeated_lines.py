@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteplan.llm.hashing import SpanHasher, Words, distinct, pack_table, unpack_table, word_bytes
+from siteplan.llm.hashing import SpanHasher, Words, byte_hasher, distinct, pack_table, unpack_table, word_bytes
 from siteplan.llm.slices import LISTS, Slices, lists_table, received_from
 from siteplan.sources.tables import materialize
 
@@ -28,8 +28,9 @@ def remove_repeated_lines(documents: DataFrame, mean_lines: int = 4, least_lines
     Earlier means a smaller doc_id, or the same document further up; rows that share
     an id count in the order of their texts.  Chunks have ``mean_lines`` lines on
     average, or 2 * ``least_lines`` - 1 if that is more, and every line of a text with
-    ``least_lines`` lines or more lies in one.  Lines end at line feeds, and empty ones belong to no chunk and stay.
-    Returns one row per document: its number of lines that aren't empty, the
+    ``least_lines`` lines or more lies in one.  Lines end at line feeds.  Empty ones
+    don't count; those inside a chunk are part of its text and go with it, the others
+    stay.  Returns one row per document: its number of lines that aren't empty, the
     removed spans among them and the text without them.  Null texts count as
     empty; an empty table gives an empty result; other columns are ignored.
     """
@@ -102,7 +103,8 @@ class _Chunks:
         edges = _edges(lines, mean_lines, least_lines)
         long = np.diff(edges) >= least_lines
         self.first, self.last = edges[:-1][long], edges[1:][long]
-        self.hashes = SpanHasher(lines.hashes).spans(self.first, self.last)
+        # Of all bytes: chunks that differ in empty lines only have holders of their own.
+        self.hashes = byte_hasher(lines.raw).spans(lines.starts[self.first], lines.ends[self.last - 1])
 
     def text(self, i: int) -> bytes:
         return self.lines.raw[self.lines.starts[self.first[i]] : self.lines.ends[self.last[i] - 1]].tobytes()

@@ -117,3 +117,10 @@ def test_chunks_have_enough_lines_and_leave_none_out():
         # A text is cut alike whatever stands before and after it.
         alone = [repeated_lines._Chunks(pa.table({"doc_id": [0], "text": [t]}), mean, least) for t in texts]
         assert [h for c in alone for h in c.hashes] == list(chunks.hashes)
+
+
+def test_copies_with_and_without_empty_lines_are_found_in_later_slices(spark, monkeypatch):
+    small_slices(monkeypatch, 3)  # one document each
+    docs = list(enumerate(["a\nb", "a\n\nb", "a\nb", "a\n\nb", "a\n\n\nb"]))
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [r.kept_text for r in sorted(got)] == ["a\nb", "a\n\nb", "", "", "a\n\n\nb"]
