@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from siteplan.llm.words import words_of
 from siteplan.sources.tables import materialize
 
-SAMPLES = 32
+SAMPLES = 64
 
 
 def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:

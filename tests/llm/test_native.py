@@ -38,6 +38,15 @@ def test_fingerprints_estimate_similarity(spark):
     assert fingerprints.edited_likeness(twice.limit(0)).count() == 0
 
 
+def test_likeness_has_the_error_of_64_samples(spark):
+    # Each pair shares 40 of 80 words: a standard error of 0.0625.
+    texts = [(i, side, " ".join(f"{i}.{j}" for j in range(20 * side, 20 * side + 60))) for i in range(300) for side in (0, 1)]
+    signed = fingerprints.fingerprints(spark.createDataFrame(texts, "pair long, side int, text string"), ["pair", "side"])
+    a, b = (signed.where(F.col("side") == i).select("pair", F.col("signature").alias(f"s{i}")) for i in (0, 1))
+    errors = [r.near - 0.5 for r in a.join(b, "pair").select(fingerprints.likeness("s0", "s1").alias("near")).collect()]
+    assert len(errors) == 300 and (sum(e * e for e in errors) / 300) ** 0.5 < 0.07
+
+
 def targets(sizes, weights=(5, 2, 1)):
     """Share 150% of all words by weight, cut at twice a source's size, and share the excess again."""
     names = sorted((s for s in sizes if s is not None), key=lambda s: [ord(c) for c in s]) + [None] * (None in sizes)
