@@ -21,6 +21,8 @@ from siteplan.llm.hashing import in_pieces, scramble
 
 #: Labelled documents a language learns from.
 SAMPLE_DOCUMENTS = 400
+#: A language with fewer learns from all of them, and none is set aside to measure what is usual.
+FEW_DOCUMENTS = 10
 ORDER = 5
 #: Standard deviations above the usual cross-entropy at which a text is rejected.
 REJECTED_AT = 8.0
@@ -47,8 +49,8 @@ def predict_language(documents: DataFrame, labelled: DataFrame, sample_documents
     # Bounded: so many ids for each language.
     sample = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", "lang", "text").toPandas()
     sample = sample.sort_values(["lang", "doc_id"]).groupby("lang").head(sample_documents)
-    texts = {lang: own["text"].tolist() for lang, own in sample.groupby("lang")}
-    model = spark.sparkContext.broadcast(LanguageModel({k: v for k, v in texts.items() if any(map(_has_letter, v))}))
+    texts = {lang: [text for text in own["text"] if _has_letter(text)] for lang, own in sample.groupby("lang")}
+    model = spark.sparkContext.broadcast(LanguageModel({k: v for k, v in texts.items() if v}))
     kept = [f for f in documents.schema.fields if f.name not in _ADDED]
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType())]
     return documents.select(*(F.col(f"`{f.name}`") for f in kept)).mapInArrow(lambda batches: _predicted(batches, model), T.StructType(kept + added))
@@ -129,15 +131,17 @@ def _found(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.nd
 class LanguageModel:
     """Kneser-Ney models of several languages over shared arrays of n-gram hashes."""
 
-    def __init__(self, texts: dict[str, list[str]]):
+    def __init__(self, texts: dict, alphabet: int = 0):
+        """``texts`` has those of each language.  With an ``alphabet`` size given, the models only measure and can't reject."""
         self.languages = sorted(texts)
         counted = []
         for lang in self.languages:
             own = texts[lang]
-            counted.append(self._count([t for i, t in enumerate(own) if i % 5 or len(own) < 5]))
-        self.alphabet = 1 + max((len(grams[1][0]) for grams in counted), default=0)
+            counted.append(self._count([t for i, t in enumerate(own) if i % 5 or len(own) < FEW_DOCUMENTS]))
+        self.alphabet = alphabet or 1 + max((len(grams[1][0]) for grams in counted), default=0)
         self._merge(counted)
-        self._calibrate(texts)
+        if not alphabet:
+            self._calibrate(texts)
 
     def _count(self, texts: list[str]):
         """By length: n-grams, their counts, contexts and endings; below ORDER, counts are of distinct n-grams one longer."""
@@ -221,13 +225,42 @@ class LanguageModel:
     def _calibrate(self, texts: dict[str, list[str]]) -> None:
         """What documents that the models haven't learned from show: mean, spread, and spread per letter."""
         self.usual = np.zeros((3, len(self.languages)))
+        few = np.array([len(texts[lang]) < FEW_DOCUMENTS for lang in self.languages], dtype=bool)
         for i, lang in enumerate(self.languages):
-            held = texts[lang][::5]
-            values, letters = self.entropies(held)
-            own, letters = values[letters > 0, i], letters[letters > 0]
-            if len(own):
-                middle = np.median(own)
-                self.usual[:, i] = middle, 1.4826 * np.median(np.abs(own - middle)) + 0.02, 2.0
+            own = self._unseen_few(texts, lang) if few[i] else self.entropies(texts[lang][::5])[0][:, i]
+            middle = np.median(own)
+            self.usual[:, i] = middle, 1.4826 * np.median(np.abs(own - middle)) + 0.02, 2.0
+        if few.any() and not few.all():  # a few values can lie close together by chance
+            self.usual[1, few] = np.maximum(self.usual[1, few], np.median(self.usual[1, ~few]))
+
+    def _unseen_few(self, texts: dict[str, list[str]], lang: str) -> np.ndarray:
+        """Cross-entropies to expect of new documents in a language with few.
+
+        Each document is measured by a model of the others.  A single one tells how well
+        its first half predicts the second; other languages, learned from as
+        much text, tell how much worse a new document is predicted than that.
+        """
+        own = list(dict.fromkeys(texts[lang]))
+        if len(own) > 1:
+            return self._measured([own[:i] + own[i + 1 :] for i in range(len(own))], own)
+        size, learned, new = len(own[0]), [], []
+        parted = lambda text: _has_letter(text[: size // 2]) and _has_letter(text[size // 2 :])
+        known = sorted((other for other in texts if other != lang), key=lambda other: (-len(texts[other]), other))
+        for other in known[:5]:
+            distinct = list(dict.fromkeys(texts[other][:20]))
+            for i in range(min(len(distinct), 5) if len(distinct) > 1 else 0):
+                text = " ".join(distinct[i + 1 :] + distinct[:i])[:size]
+                if parted(text):
+                    learned.append(text)
+                    new.append(distinct[i])
+        if not new or not parted(own[0]):
+            return np.log([self.alphabet])  # no better than guessing
+        halves = lambda whole: self._measured([[text[: size // 2]] for text in whole], [text[size // 2 :] for text in whole])
+        return halves(own) * self._measured([[text] for text in learned], new) / halves(learned)
+
+    def _measured(self, learned: list[list[str]], new: list[str]) -> np.ndarray:
+        """Cross-entropy of each new text by a model of the texts at its place."""
+        return LanguageModel(dict(enumerate(learned)), self.alphabet).entropies(new)[0].diagonal()
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         if not self.languages:

@@ -80,3 +80,24 @@ def test_long_texts_are_scored_in_pieces(monkeypatch):
     parts, same = model.entropies(texts)
     assert letters.tolist() == same.tolist() and abs(whole - parts).max() < 0.2
     assert parts[0].argmin() == 1 and parts[3].argmin() == 0
+
+
+def test_languages_with_few_documents_accept_new_ones(spark, small):
+    rows = spark.read.parquet(f"{small}/documents.parquet").where("text is not null").select("lang", "text").orderBy("doc_id").collect()
+    texts = {}
+    for r in rows:
+        texts.setdefault(r.lang, []).append(r.text)
+    rng = random.Random(14)
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz   ", k=600)) for _ in range(5)]  # not a text in any language
+    for few in (1, 2, 4, 6):
+        model = language.LanguageModel({lang: own[: few if lang == "fr" else 60] for lang, own in texts.items()})
+        names, _, rejected = model.predict(texts["fr"][60:])
+        assert np.mean([name == "fr" for name in names]) > 0.95 and np.mean(rejected) < 0.05, few
+        assert model.predict(noise)[2].all()
+
+
+def test_single_short_texts_can_be_learned():
+    for texts in ({"en": ["a"]}, {"en": ["a 12345"], "de": ["der hund"] * 3}, {"en": ["a"], "de": ["b 1", "1 c", "d"]}):
+        model = language.LanguageModel(texts)
+        assert np.isfinite(model.usual).all() and model.usual[0].min() > 0
+        assert model.predict([None, "a"])[2].tolist() == [True, False]
