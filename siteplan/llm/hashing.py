@@ -8,6 +8,7 @@ for equal content in every process; callers that need certainty compare content.
 from __future__ import annotations
 
 import io
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -79,21 +80,41 @@ def utf8_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw, offsets - offsets[0]
 
 
-def in_pieces(batches, size: int = 4 << 20):
-    """The same rows in batches of about ``size`` bytes, one row at least: a task's arrays stay that small."""
+def in_pieces(batches, size: int = 4 << 20, cut: re.Pattern | None = None):
+    """The same rows in batches of about ``size`` bytes, one row at least: a task's arrays stay that small.
+
+    With ``cut``, a longer text comes as several rows, cut behind matches of that pattern.
+    """
     for batch in batches:
         offsets = utf8_buffer(batch.column("text"))[1]
         at = 0
         while at < batch.num_rows:
             end = max(int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1, at + 1)
-            yield batch.slice(at, end - at)
+            piece = batch.slice(at, end - at)
+            if cut and offsets[end] - offsets[at] > size:
+                yield from _cut_text(piece, size, cut)
+            else:
+                yield piece
             at = end
 
 
+def _cut_text(row: pa.RecordBatch, size: int, cut: re.Pattern):
+    place = row.schema.get_field_index("text")
+    text = row.column(place)[0].as_py()
+    at = 0
+    while at < len(text):
+        found = cut.search(text, at + size)
+        end = found.end() if found else len(text)
+        yield row.set_column(place, "text", pa.array([text[at:end]]))
+        at = end
+
+
 class Words:
     """The words of a batch of texts: where they lie, whose they are and their hashes."""
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, is_word_byte: np.ndarray, lower_ascii: bool = False):
+    def __init__(
+        self, texts: pa.Array | pa.ChunkedArray, is_word_byte: np.ndarray, lower_ascii: bool = False, byte_values: np.ndarray | None = None
+    ):
         self.raw, self.offsets = utf8_buffer(texts)
         inside = is_word_byte[self.raw]
         edge = np.zeros(len(self.raw) + 1, dtype=bool)
@@ -106,7 +127,8 @@ class Words:
         self.first = np.searchsorted(self.starts, self.offsets)  # of each text, and the end
         if lower_ascii:
             self.raw = np.where((self.raw >= 65) & (self.raw <= 90), self.raw + np.uint8(32), self.raw)
-        self.hashes = SpanHasher(_BYTE_VALUES[self.raw]).spans(self.starts, self.ends)
+        values = _BYTE_VALUES if byte_values is None else byte_values
+        self.hashes = SpanHasher(values[self.raw]).spans(self.starts, self.ends)
         self.owner = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.first))
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
