@@ -2,8 +2,8 @@
 
 Every word opens one window of the longest length, padded where its piece of text
 ends.  Only these windows are counted: a shorter phrase occurs as often as the
-windows that begin with it, so one ROLLUP over the windows' columns sums the counts
-of all shorter phrases.
+windows that begin with it, so a ROLLUP over the windows' columns sums the counts of
+ever shorter phrases.
 
 Words travel as 64-bit hashes.  Before anything is counted, all different words of
 the corpus are compared with their hashes; if two share one, another hash function
@@ -27,7 +27,7 @@ _BREAKS = b".,;:!?\n\x0b\f\r"
 _IS_BREAK = ~word_bytes(_BREAKS)
 _BREAK = re.compile(r"[.,;:!?\x0A-\x0D]")
 _WORD_BYTES = word_bytes(b" \t" + _BREAKS)
-_PIECE_BYTES = 8 << 20
+_PIECE_BYTES = 4 << 20
 
 
 def collocations(documents: DataFrame, least: int = 10, longest: int = 3, covered_percent: int = 50, top: int = 2000) -> DataFrame:
@@ -43,7 +43,7 @@ def collocations(documents: DataFrame, least: int = 10, longest: int = 3, covere
     Needs columns text and lang; others are ignored.  Null texts are empty, null
     languages are called ``und``, repeated rows count each time, and equal scores rank by
     ``a``, then by phrase.  An empty table gives an empty result.  A text is cut at the
-    ends of pieces if it is longer than 8 MB, so only longer pieces take more memory.
+    ends of pieces if it is longer than 4 MB, so only longer pieces take more memory.
     """
     docs = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     seed, names = _word_names(docs)
@@ -63,9 +63,9 @@ def _word_names(docs: DataFrame) -> tuple[int, DataFrame]:
     """A seed under which all words have different hashes, and the word behind each hash."""
     for seed in count():
         words = docs.select("text").mapInArrow(lambda batches: _distinct_words(batches, seed), "word long, name string")
-        names = materialize(words.groupBy("word").agg(F.min("name").alias("name"), F.max("name").alias("last")), "words")
-        if names.where("name <> last or word = 0").isEmpty():
-            return seed, names.select("word", "name")
+        names = materialize(words.distinct(), "words")
+        if names.groupBy("word").count().where("count > 1 or word = 0").isEmpty():
+            return seed, names
 
 
 def _frequent_phrases(docs: DataFrame, seed: int, least: int, longest: int) -> DataFrame:
@@ -73,12 +73,11 @@ def _frequent_phrases(docs: DataFrame, seed: int, least: int, longest: int) -> D
     columns = [f"w{i}" for i in range(longest)]
     schema = f"lang string, {', '.join(f'{c} long' for c in columns)}, a long"
     windows = docs.mapInArrow(lambda batches: _windows(batches, seed, longest), schema)
-    # Windows with the same beginning meet in one task, so that only their sum moves on.
-    counted = windows.repartition("lang", *columns[:-1]).groupBy("lang", *columns).agg(F.sum("a").alias("a"))
-    shorter = counted.rollup("lang", *columns[:-1]).agg(F.sum("a").alias("a")).withColumn(columns[-1], F.lit(None).cast("long"))
-    every = counted.unionByName(shorter).where((F.col("a") >= least) & F.col("lang").isNotNull())
-    words = every.select("lang", F.array_compact(F.array(*columns)).alias("words"), "a")
-    return materialize(words.where("not array_contains(words, 0)"), "phrases")  # 0 pads windows
+    # Windows that differ in their last word only meet in one task, so rare phrases end there.
+    together = windows.repartition("lang", *columns[:-1]).sortWithinPartitions("w0", "lang", *columns[1:])
+    counts = together.mapInArrow(lambda batches: _without_rare_ends(batches, least), schema).rollup("lang", *columns).agg(F.sum("a").alias("a"))
+    frequent = counts.where((F.col("a") >= least) & F.col("lang").isNotNull()).select("lang", F.array_compact(F.array(*columns)).alias("words"), "a")
+    return materialize(frequent.where("not array_contains(words, 0)"), "phrases")  # 0 pads windows
 
 
 def _scored(phrases: DataFrame) -> DataFrame:
@@ -148,12 +147,41 @@ def _windows(batches, seed: int, longest: int):
             inside = piece[:-ahead] == piece[ahead:]
             following[:-ahead][inside] = columns[0][ahead:][inside]
             columns.append(following)
-        columns = [langs.indices.to_numpy()[words.owner], *columns]
-        order = np.lexsort(columns[::-1])
-        columns = [c[order] for c in columns]
-        new = np.ones(len(order), bool)
-        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-        first = np.flatnonzero(new)
-        counts = np.diff(first, append=len(order))
-        out = [langs.dictionary.take(pa.array(columns[0][first])), *(pa.array(c[first]) for c in columns[1:]), pa.array(counts)]
-        yield pa.RecordBatch.from_arrays(out, ["lang", *(f"w{i}" for i in range(longest)), "a"])
+        counts = np.ones(len(words.owner), np.int64)
+        yield _summed(langs.dictionary, [langs.indices.to_numpy()[words.owner], *columns], counts)
+
+
+def _without_rare_ends(batches, least: int):
+    """Cut the ends off windows that too few others share, and sum what is equal then.
+
+    Rows come in order.  What occurs ``least`` times in all stays whole, so the sums over
+    longer and shorter beginnings stay right.  The first and last group of a batch may
+    go on in another one, and stay.
+    """
+    for batch in batches:
+        langs = batch.column("lang").dictionary_encode()
+        columns = [langs.indices.to_numpy(), *(c.to_numpy().copy() for c in batch.columns[1:-1])]
+        counts = batch.column("a").to_numpy()
+        for size in range(len(columns), 2, -1):
+            first = _first_of_equal(columns[:size])
+            rare = np.add.reduceat(counts, first) < least if len(first) else np.zeros(0, bool)
+            rare[:1] = rare[-1:] = False
+            columns[size - 1][np.repeat(rare, np.diff(first, append=len(counts)))] = 0
+        yield _summed(langs.dictionary, columns, counts)
+
+
+def _first_of_equal(columns: list[np.ndarray]) -> np.ndarray:
+    """Where each run of equal rows begins."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
+
+
+def _summed(langs: pa.Array, columns: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
+    """The different rows, in order, with the sums of their counts; the first column is a place in ``langs``."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    first = _first_of_equal(columns)
+    sums = np.add.reduceat(counts[order], first) if len(first) else counts
+    out = [langs.take(pa.array(columns[0][first])), *(pa.array(c[first]) for c in columns[1:]), pa.array(sums)]
+    return pa.RecordBatch.from_arrays(out, ["lang", *(f"w{i}" for i in range(len(columns) - 1)), "a"])
