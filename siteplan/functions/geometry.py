@@ -89,6 +89,17 @@ def geometry_to_geojson(geom: Column) -> Column:
     )
 
 
+def geojson_feature(geom: Column, *properties: str) -> Column:
+    """A GeoJSON Feature as text, with the named columns as properties; nulls stay."""
+    return F.concat(
+        F.lit('{"type":"Feature","geometry":'),
+        F.coalesce(geometry_to_geojson(geom), F.lit("null")),
+        F.lit(',"properties":'),
+        F.to_json(F.struct(*properties), {"ignoreNullFields": "false"}),
+        F.lit("}"),
+    )
+
+
 def all_vertices(geom: Column) -> Column:
     """Flat array of every vertex of every ring."""
     return F.flatten(F.flatten(geom))

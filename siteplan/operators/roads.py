@@ -230,7 +230,7 @@ def trade_areas(sites: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFra
     """
     s = sites.withColumn("budget_seconds", (F.col("drive_time_minutes") * 60).cast("long"))
     reach = reachable_nodes(s, edges, nodes)
-    cells = trade_area_cells(reach, s, edges, nodes)
+    cells = trade_area_cells(reach, s, edges, nodes).where("cell_id is not null")  # sites outside every state have no grid
     counts = cells.groupBy("store_number").agg(F.count(F.lit(1)).alias("_n"))
     attrs = s.select("store_number", "state_fips", "urbanicity_category", "urbanicity_score", "drive_time_minutes")
     routed = (

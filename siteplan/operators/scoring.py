@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteplan.config import MISSING_DISTANCE, SalesModel, SelectionRule
-from siteplan.functions.distance import in_range, miles
+from siteplan.config import EARTH_RADIUS_MILES, MISSING_DISTANCE, SalesModel, SelectionRule
+from siteplan.functions.distance import in_range
 from siteplan.operators import proximity
+from siteplan.operators.ranking import global_row_number
 from siteplan.sources.tables import checkpoint_root, cut
 
 
@@ -67,33 +72,94 @@ def select_spaced(
     tie_order: list[Column],
     rule: SelectionRule = SelectionRule(),
 ) -> list[dict]:
-    """Greedy spaced top-k; returns the accepted candidate rows in acceptance order.
-
-    Candidates strictly closer than ``min_existing`` miles to a store are
-    removed first with a tile anti-join.  Then each round takes the best
-    remaining candidate (a distributed top-1) and removes every candidate
-    strictly closer than ``min_new`` miles to it.  Rejected candidates never
-    block later ones, so this equals the sequential scan.  At most k rounds,
-    each returning one row to the driver.
-    """
+    """Greedy spaced top-k; returns the accepted candidate rows in acceptance order."""
     if not 1 <= rule.k <= 20:
         raise ValueError("k must be between 1 and 20")
+    spacing = [(rule.min_existing_miles, rule.min_new_miles)]
+    chosen = select_for_spacings(candidates, stores, lat, lon, [F.col(score).desc(), *tie_order], spacing, rule.k)
+    rows = chosen.drop("min_existing_miles", "min_new_miles").orderBy("site_count").collect()
+    return [{name: value for name, value in row.asDict().items() if name != "site_count"} for row in rows]
+
+
+def select_for_spacings(
+    candidates: DataFrame, stores: DataFrame, lat: str, lon: str, order: list[Column], spacings: list[tuple[float, float]], k: int
+) -> DataFrame:
+    """The best ``k`` candidates in ``order`` for each spacing (miles to existing stores, miles to each other).
+
+    A site must be no closer to any store, nor to a site accepted before, than its
+    spacing says; rejected candidates never block later ones.  Returns the accepted rows
+    with min_existing_miles, min_new_miles and site_count (from 1).
+
+    All spacings advance together: in each of ``k`` rounds every task names its first
+    open candidate for each spacing, and candidates near the winners close.  A candidate
+    carries one bit for each spacing, and only the winners pass through the driver.
+    """
     checkpoint_root(candidates.sparkSession)
-    s = stores.filter(in_range(F.col("latitude"), F.col("longitude"))).select(
+    numbered = global_row_number(candidates.filter(in_range(F.col(lat), F.col(lon))), order, "_place").transform(cut)
+    sites = numbered.select("_place", F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
+    existing = stores.filter(in_range(F.col("latitude"), F.col("longitude"))).select(
         F.col("latitude").alias("t_latitude"), F.col("longitude").alias("t_longitude")
-    )
-    pool = proximity.exclude_near(candidates, s, key_cols, rule.min_existing_miles, lat, lon).transform(cut)
-    chosen: list[dict] = []
-    order = [F.col(score).desc(), *tie_order]
-    for _ in range(rule.k):
-        best = pool.orderBy(*order).limit(1).collect()
+    ).distinct()
+    near = proximity.within_radius(sites, existing, max(e for e, _ in spacings)).groupBy("_place").agg(F.min("dist_miles").alias("miles"))
+    schema = "_place long, latitude double, longitude double, open binary"
+    remaining = sites.join(near, "_place", "left").mapInArrow(lambda b: _far_from_stores(b, spacings), schema).transform(cut)
+    accepted = []
+    for count in range(1, k + 1):
+        first = remaining.mapInArrow(lambda b: _first_open(b, len(spacings)), "spacing int, _place long, latitude double, longitude double")
+        best = first.groupBy("spacing").agg(F.min(F.struct("_place", "latitude", "longitude")).alias("s")).collect()
         if not best:
             break
-        row = best[0].asDict()
-        chosen.append(row)
-        far = miles(F.col(lat), F.col(lon), F.lit(row[lat]), F.lit(row[lon])) >= rule.min_new_miles
-        same = F.lit(True)
-        for k in key_cols:
-            same = same & (F.col(k) == F.lit(row[k]))
-        pool = pool.filter(far & ~same).transform(cut)
-    return chosen
+        accepted += [(*spacings[b.spacing], count, b.s._place) for b in best]
+        if count < k:
+            winners = [(b.spacing, *b.s) for b in best]
+            remaining = remaining.mapInArrow(lambda b, w=winners: _far_from_winners(b, w, spacings), schema).transform(cut)
+    found = candidates.sparkSession.createDataFrame(accepted, "min_existing_miles double, min_new_miles double, site_count int, _place long")
+    return numbered.join(F.broadcast(found), "_place").drop("_place")
+
+
+def _far_from_stores(batches, spacings):
+    limits = np.array([e for e, _ in spacings])
+    for batch in batches:
+        miles_to_store = batch.column("miles").fill_null(np.inf).to_numpy()
+        yield _open_sites(batch, miles_to_store[:, None] >= limits)
+
+
+def _far_from_winners(batches, winners, spacings):
+    for batch in batches:
+        place, latitude, longitude = (batch.column(i).to_numpy() for i in range(3))
+        is_open = _open_bits(batch, len(spacings))
+        for site in {w[1:] for w in winners}:
+            chosen_by = [w[0] for w in winners if w[1:] == site]
+            away = _miles(latitude, longitude, *site[1:])
+            limits = np.array([spacings[i][1] for i in chosen_by])
+            is_open[:, chosen_by] &= (away[:, None] >= limits) & (place != site[0])[:, None]
+        yield _open_sites(batch, is_open)
+
+
+def _first_open(batches, spacings: int):
+    for batch in batches:
+        place = np.where(_open_bits(batch, spacings), batch.column("_place").to_numpy()[:, None], np.iinfo(np.int64).max)
+        rows = place.argmin(axis=0) if batch.num_rows else np.zeros(0, int)
+        found = np.flatnonzero(place[rows, np.arange(len(rows))] < np.iinfo(np.int64).max)
+        sites = batch.select(["_place", "latitude", "longitude"]).take(pa.array(rows[found]))
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *sites.columns], ["spacing", "_place", "latitude", "longitude"])
+
+
+def _open_bits(batch: pa.RecordBatch, spacings: int) -> np.ndarray:
+    packed = np.frombuffer(b"".join(batch.column("open").to_pylist()), np.uint8).reshape(batch.num_rows, (spacings + 7) // 8)
+    return np.unpackbits(packed, axis=1, count=spacings).astype(bool)
+
+
+def _open_sites(batch: pa.RecordBatch, is_open: np.ndarray) -> pa.RecordBatch:
+    """The batch's sites that are open for any spacing, with one bit for each."""
+    kept = np.flatnonzero(is_open.any(axis=1))
+    bits = pa.array([row.tobytes() for row in np.packbits(is_open[kept], axis=1)], pa.binary())
+    sites = batch.select(["_place", "latitude", "longitude"]).take(pa.array(kept))
+    return pa.RecordBatch.from_arrays([*sites.columns, bits], ["_place", "latitude", "longitude", "open"])
+
+
+def _miles(lat1: np.ndarray, lon1: np.ndarray, lat2: float, lon2: float) -> np.ndarray:
+    """Haversine distance, as in ``functions.distance``."""
+    p1, p2 = np.radians(lat1), math.radians(lat2)
+    h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * math.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
+    return 2 * EARTH_RADIUS_MILES * np.arcsin(np.sqrt(np.minimum(1, h)))

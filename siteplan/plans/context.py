@@ -33,6 +33,8 @@ class Run:
         drive_times: DriveTimes = DriveTimes(),
         model: SalesModel = SalesModel(),
         seed_defaults: SeedDefaults = SeedDefaults(),
+        state_fips: str | None = None,
+        state_abbr: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -42,6 +44,8 @@ class Run:
         self.drive_times = drive_times
         self.model = model
         self.seed_defaults = seed_defaults
+        self.state_fips = state_fips
+        self.state_abbr = state_abbr
         prepare_session(spark)
 
     def table(self, name: str) -> DataFrame:
@@ -55,7 +59,8 @@ class Run:
 
     @cached_property
     def study(self) -> DataFrame:
-        return regions.study_states(self.grids, self.table("zone_bounds"))
+        """The chosen state, or all states that have zones."""
+        return regions.study_states(self.grids, self.table("zone_bounds"), self.state_fips, self.state_abbr, self.table("state_bounds"))
 
     @cached_property
     def cover(self) -> DataFrame:
@@ -91,9 +96,14 @@ class Run:
         return features.cell_urbanicity(self.poi_counts).transform(cut)
 
     # ---- census ----------------------------------------------------------------
+    @cached_property
+    def responses(self) -> DataFrame:
+        """Survey responses with their bodies read; each is long, so once is enough."""
+        return census.parsed_responses(self.table("census_responses")).transform(cut)
+
     @cached_property
     def demographics(self) -> DataFrame:
-        return census.census_demographics(self.table("census_responses"), self.survey_year, self.run_id, self.run_at)
+        return census.census_demographics(self.responses, self.survey_year, self.run_id, self.run_at)
 
     @cached_property
     def zones_latest(self) -> DataFrame:

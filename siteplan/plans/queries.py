@@ -8,21 +8,35 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteplan.config import ALL_MEASURES, SelectionRule
 from siteplan.functions import geometry as geo
-from siteplan.operators import analysis, coverage, features, pois, ranking, regions, roads, scoring, sites, trade_areas
+from siteplan.operators import (
+    analysis,
+    coverage,
+    features,
+    outlines,
+    pois,
+    ranking,
+    regions,
+    roads,
+    sales_model,
+    scoring,
+    sites,
+    trade_areas,
+)
 from siteplan.plans.context import Run
 from siteplan.sources import census, map as mapsrc, router
-from siteplan.sources.tables import cut, layer_path, new_run_id, read_layer, read_table, write_layer
+from siteplan.sources.tables import cut, intermediate_tables, layer_path, new_run_id, read_layer, read_table, write_layer
 
 CELL = ["state_fips", "cell_id"]
 
 
-def _run(spark: SparkSession, folder: str) -> Run:
-    return Run(spark, folder, run_id=new_run_id())
+def _run(spark: SparkSession, folder: str | Run, **choices) -> Run:
+    """A new run over a folder; a run that is under way goes on, with all it has built so far."""
+    return folder if isinstance(folder, Run) else Run(spark, folder, run_id=new_run_id(), **choices)
 
 
 def _persist(df: DataFrame, spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -37,7 +51,7 @@ def _persist(df: DataFrame, spark: SparkSession, name: str, columns: list[str] |
 
 def census_response_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid survey responses exploded to one row per block-group data row; the others go to a table of rejects."""
-    responses = read_table(spark, folder, "census_responses")
+    responses = _run(spark, folder).responses
     _persist(census.rejected_responses(responses), spark, "bronze_census_rejected_responses")
     return census.census_response_rows(responses)
 
@@ -50,7 +64,7 @@ def census_variable_standardize(spark: SparkSession, folder: str) -> DataFrame:
 def census_demographics_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze job: latest valid response per county for 2023, standardized, stamped and written."""
     r = _run(spark, folder)
-    rejected = census.rejected_responses(r.table("census_responses"))
+    rejected = census.rejected_responses(r.responses)
     write_layer(rejected.select("response_id", "state_fips", "county_fips", "survey_year", "fetched_at"),
                 layer_path(spark, "census_responses_rejected"), "overwrite")
     return _persist(r.demographics, spark, "bronze_census_demographics")
@@ -58,21 +72,21 @@ def census_demographics_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_boundaries_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze job: block-group boundaries with parsed geometry and lineage."""
-    zones = read_table(spark, folder, "zone_bounds")
-    out = census.ingest_boundaries(zones, "block_group", new_run_id(), dt.datetime.now(dt.timezone.utc))
+    r = _run(spark, folder)
+    out = census.ingest_boundaries(r.table("zone_bounds"), "block_group", r.run_id, r.run_at)
     return _persist(out, spark, "bronze_census_blockgroups")
 
 
 def state_boundaries_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze job: state boundaries with parsed geometry and lineage."""
-    states = read_table(spark, folder, "state_bounds")
-    out = census.ingest_boundaries(states, "state", new_run_id(), dt.datetime.now(dt.timezone.utc))
+    r = _run(spark, folder)
+    out = census.ingest_boundaries(r.table("state_bounds"), "state", r.run_id, r.run_at)
     return _persist(out, spark, "bronze_census_states")
 
 
 def map_poi_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze job: located map nodes with a POI tag key, written as the raw POI table."""
-    return mapsrc.map_poi_extract_job(read_table(spark, folder, "map_nodes"), layer_path(spark, "bronze_osm_pois_raw"))
+    return mapsrc.map_poi_extract_job(_run(spark, folder).table("map_nodes"), layer_path(spark, "bronze_osm_pois_raw"))
 
 
 def poi_node_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,14 +177,14 @@ def point_cell_index(spark: SparkSession, folder: str) -> DataFrame:
     return r.indexed_pois.select("poi_id", "poi_category", "state_fips", "cell_id", "center_latitude", "center_longitude")
 
 
-def region_cell_cover(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells whose centre lies inside each study state."""
-    return _run(spark, folder).cover
+def region_cell_cover(spark: SparkSession, folder: str, state_fips: str | None = None, state_abbr: str | None = None) -> DataFrame:
+    """Cells whose centre lies inside the state chosen by code or abbreviation, or inside each state with zones."""
+    return _run(spark, folder, state_fips=state_fips, state_abbr=state_abbr).cover
 
 
-def cell_clip(spark: SparkSession, folder: str) -> DataFrame:
-    """Hexagons meeting each study state, clipped to the boundary."""
-    return _run(spark, folder).clip
+def cell_clip(spark: SparkSession, folder: str, state_fips: str | None = None, state_abbr: str | None = None) -> DataFrame:
+    """Hexagons meeting the chosen state, or each state with zones, clipped to the boundary."""
+    return _run(spark, folder, state_fips=state_fips, state_abbr=state_abbr).clip
 
 
 def zone_area_measure(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,30 +492,68 @@ def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.prediction_summary(_run(spark, folder).seed_predictions)
 
 
-def _candidates(r: Run, min_sales: int = 0, min_population: int = 0) -> DataFrame:
-    return scoring.filter_candidates(r.seed_predictions, min_sales, min_population)
+def _candidates(r: Run, min_sales: int = 0, min_population: int = 0, state_fips: str | None = None) -> DataFrame:
+    kept = scoring.filter_candidates(r.seed_predictions, min_sales, min_population)
+    if state_fips is None:
+        return kept
+    return kept.join(r.seed_classes.filter(F.col("state_fips") == state_fips).select("store_number"), "store_number", "left_semi")
 
 
-def candidate_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def candidate_kpis(
+    spark: SparkSession, folder: str, min_sales: int = 0, min_population: int = 0, state_fips: str | None = None
+) -> DataFrame:
     """Headline figures of the candidate sites after the sales and population filters."""
-    return analysis.candidate_kpis(_candidates(_run(spark, folder)))
+    return analysis.candidate_kpis(_candidates(_run(spark, folder), min_sales, min_population, state_fips))
 
 
-def _plan(r: Run, rule: SelectionRule = SelectionRule()) -> list[dict]:
-    cands = _candidates(r)
+def _plan(r: Run, rule: SelectionRule = SelectionRule(), **choices) -> list[dict]:
     return scoring.select_spaced(
-        cands, r.store_sites, ["store_number"], "predicted_annual_sales", "latitude", "longitude",
+        _candidates(r, **choices), r.store_sites, ["store_number"], "predicted_annual_sales", "latitude", "longitude",
         [F.col("store_number").asc()], rule,
     )
 
 
-def expansion_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship: the recommended spaced set of new store locations."""
-    chosen = _plan(_run(spark, folder))
+def expansion_plan(
+    spark: SparkSession,
+    folder: str,
+    rule: SelectionRule = SelectionRule(),
+    min_sales: int = 0,
+    min_population: int = 0,
+    state_fips: str | None = None,
+) -> DataFrame:
+    """Flagship: the recommended spaced set of new store locations.
+
+    A planner may choose the number of sites and their spacing (``rule``), the least
+    predicted sales and people of a site, and one state.
+    """
+    r = _run(spark, folder)
+    with intermediate_tables(spark):
+        chosen = _plan(r, rule, min_sales=min_sales, min_population=min_population, state_fips=state_fips)
     rows = [(i + 1, c["store_number"], c["latitude"], c["longitude"], c["predicted_annual_sales"]) for i, c in enumerate(chosen)]
     return spark.createDataFrame(rows, "rank int, store_number string, latitude double, longitude double, predicted_annual_sales bigint")
 
 
+#: Spacings in miles that a planner may choose from, to own stores and between new sites.
+SPACINGS = [half_miles / 2 for half_miles in range(2, 21)]
+
+
+def expansion_tradeoff(
+    spark: SparkSession, folder: str, min_sales: int = 0, min_population: int = 0, state_fips: str | None = None
+) -> DataFrame:
+    """Expansion plans of up to 20 sites for every spacing: what each further site adds to predicted sales."""
+    r = _run(spark, folder)
+    plans = scoring.select_for_spacings(
+        _candidates(r, min_sales, min_population, state_fips), r.store_sites, "latitude", "longitude",
+        [F.desc("predicted_annual_sales"), F.asc("store_number")], [(e, n) for e in SPACINGS for n in SPACINGS], 20,
+    )
+    so_far = Window.partitionBy("min_existing_miles", "min_new_miles").orderBy("site_count")
+    return plans.select(
+        "min_existing_miles", "min_new_miles", "site_count", F.col("store_number").alias("added_store_number"),
+        F.sum("predicted_annual_sales").over(so_far).alias("total_predicted_sales"),
+        F.avg("predicted_annual_sales").over(so_far).alias("avg_predicted_sales"),
+    )
+
+
 def final_selection_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Number of recommended new locations with their total and mean predicted sales."""
     return expansion_plan(spark, folder).agg(
@@ -614,6 +666,29 @@ def sales_driver_families(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.sales_driver_families(_network(_run(spark, folder)))
 
 
+def sales_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seed site's sales by a model learned from reported sales, next to the fixed formula's figure."""
+    r = _run(spark, folder)
+    forecast = sales_model.forecast_sales(_network(r).transform(cut), r.seed_scores)
+    return forecast.select("store_number", F.col("predicted_annual_sales").alias("formula_annual_sales"), "model_annual_sales")
+
+
+def sales_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's reported sales next to the formula's and to those of a model learned from all other stores.
+
+    The mean absolute errors of formula and model are written as a table of one row.
+    """
+    r = _run(spark, folder)
+    stores = _network(r).transform(cut)
+    formula = scoring.predicted_sales(stores, r.model).select(
+        "store_number", "annual_sales", F.col("predicted_annual_sales").alias("formula_annual_sales")
+    )
+    tested = formula.join(sales_model.backtest_sales(stores), "store_number").transform(cut)
+    error = lambda name: F.avg(F.abs(F.col(name) - F.col("annual_sales"))).alias(name.replace("annual_sales", "mean_error"))
+    _persist(tested.agg(F.count("*").alias("stores"), error("formula_annual_sales"), error("model_annual_sales")), spark, "sales_model_errors")
+    return tested
+
+
 def driver_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Mean trade-area POIs, young adults, high-income households and degree holders per store."""
     return analysis.driver_segments(_network(_run(spark, folder)))
@@ -659,7 +734,10 @@ def router_area_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_selection_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Entry point: every layer in order (bronze, silver, gold), one row per layer written."""
+    """Entry point: every layer in order (bronze, silver, gold), one row per layer written.
+
+    All steps share one run, so each stage is built once; its intermediate tables go at the end.
+    """
     steps = [
         ("bronze_census_demographics", census_demographics_ingest),
         ("bronze_census_blockgroups", zone_boundaries_ingest),
@@ -676,9 +754,9 @@ def site_selection_run(spark: SparkSession, folder: str) -> DataFrame:
         ("store_network", store_network),
         ("gold_expansion_locations_final", final_selection_save),
     ]
-    rows = []
-    for layer, job in steps:
-        rows.append((layer, job(spark, folder).count()))
+    run = _run(spark, folder)
+    with intermediate_tables(spark):
+        rows = [(layer, job(spark, run).count()) for layer, job in steps]
     return spark.createDataFrame(rows, "layer string, rows bigint")
 
 
@@ -712,6 +790,35 @@ def cell_geojson_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "feature")
 
 
+def trade_area_geojson_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Own stores' road-routed trade areas as GeoJSON Feature lines, written as text: the outline of all cells together."""
+    r = _run(spark, folder)
+    cells = r.store_routed.filter(F.col("status") == "ok").join(r.grids.select("state_fips", "lon0", "lat0"), "state_fips")
+    properties = ["store_number", "urbanicity_category", "drive_time_minutes", "area_sqkm"]
+    shapes = outlines.merged_cells(cells, properties)
+    path = layer_path(spark, "export_trade_area_features")
+    shapes.select(geo.geojson_feature(F.col("geometry"), *properties)).write.mode("overwrite").text(path)
+    return spark.read.text(path).select(
+        F.get_json_object("value", "$.properties.store_number").alias("store_number"), F.col("value").alias("feature")
+    )
+
+
+def tract_county_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze job: tracts and counties as the union of their block groups, each level written as a table."""
+    r = _run(spark, folder)
+    levels = F.array(*(F.struct(F.lit(level).alias("geography_level"), F.left("geoid", F.lit(n)).alias("geoid")) for level, n in (("county", 5), ("tract", 11))))
+    zones = r.zones_latest.select(F.explode(levels).alias("area"), geo.wkt_to_geometry(F.col("geometry_wkt")).alias("geometry"))
+    zones = zones.select("area.*", "geometry").transform(cut)
+    keys = ["geography_level", "geoid"]
+    merged = zones.groupBy(*keys).agg(F.count("*").alias("zone_count")).join(outlines.merged_polygons(zones, keys), keys, "left")
+    placed = merged.join(r.grids.select(F.col("state_fips").alias("state"), "lon0", "lat0"), F.left("geoid", F.lit(2)) == F.col("state"), "left")
+    shape = F.coalesce("geometry", F.array().cast(geo.GEOMETRY))
+    area = F.when(F.col("state").isNotNull(), regions.geometry_area_sqkm(shape, F.col("lon0"), F.col("lat0")))
+    areas = placed.select("geoid", "geography_level", "zone_count", shape.alias("geometry"), area.alias("area_sqkm")).transform(cut)
+    tables = [_persist(areas.filter(F.col("geography_level") == level), spark, f"bronze_{level}_boundaries") for level in ("county", "tract")]
+    return tables[0].unionByName(tables[1])
+
+
 AREA_COLUMNS = ["store_number", "cell_id", "urbanicity_category", "urbanicity_score", "drive_time_minutes", "area_sqkm", "status"]
 
 

@@ -19,13 +19,21 @@ from siteplan.functions import geometry as geo
 _GEO_FIELDS = ("state", "county", "tract", "block_group")
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
+def parsed_responses(responses: DataFrame) -> DataFrame:
+    """Responses with the rows of their body (null unless it is a table of strings) and ``valid``.
+
+    The other functions here take such rows as well as landed ones, so a job that needs
+    several of them stores these and reads each body once.  Only rejected rows keep their body.
+    """
+    if "_arr" in responses.columns:
+        return responses
     # Brackets around the body make text after it an error.  The type of the parsed value
-    # tells strings from numbers and objects, which from_json would turn into text.
-    whole = F.concat(F.lit("["), "body", F.lit("]"))
-    strict = F.schema_of_variant(F.try_parse_json(whole)) == "ARRAY<ARRAY<ARRAY<STRING>>>"
-    arr = F.from_json(whole, "array<array<array<string>>>")
-    return responses.withColumn("_arr", F.when(strict & (F.size(arr) == 1), F.get(arr, F.lit(0))))
+    # tells strings from numbers and objects, which would become text otherwise.
+    read = responses.withColumn("_value", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
+    strict = F.schema_of_variant("_value") == "ARRAY<ARRAY<ARRAY<STRING>>>"
+    arr = F.when(strict, F.try_variant_get("_value", "$", "array<array<array<string>>>"))
+    read = read.withColumn("_arr", F.when(F.size(arr) == 1, F.get(arr, F.lit(0)))).drop("_value")
+    return read.withColumn("valid", _valid(F.col("_arr"))).withColumn("body", F.when(~F.col("valid"), F.col("body")))
 
 
 def _header(arr: Column) -> Column:
@@ -47,8 +55,7 @@ def _valid(arr: Column) -> Column:
 
 def response_status(responses: DataFrame) -> DataFrame:
     """Each response with ``valid``: a header of distinct names plus at least one row, all strings or null and of equal length."""
-    p = _parsed(responses)
-    return p.withColumn("valid", _valid(F.col("_arr"))).drop("_arr")
+    return parsed_responses(responses).drop("_arr")
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
@@ -58,7 +65,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 def census_response_rows(responses: DataFrame) -> DataFrame:
     """One row per data row of every valid response, with a header -> text map."""
-    p = _parsed(responses).filter(_valid(F.col("_arr")))
+    p = parsed_responses(responses).filter("valid")
     header = _header(F.col("_arr"))
     rows = p.select(
         "response_id", "state_fips", "county_fips", "survey_year", "fetched_at",
@@ -89,13 +96,13 @@ def census_variable_standardize(rows: DataFrame) -> DataFrame:
 
 def latest_valid_responses(responses: DataFrame, year: int) -> DataFrame:
     """Per (state, county), the valid response of ``year`` fetched last (ties: larger id)."""
-    status = response_status(responses).filter(F.col("valid") & (F.col("survey_year") == year))
+    status = parsed_responses(responses).filter(F.col("valid") & (F.col("survey_year") == year))
     best = status.groupBy("state_fips", "county_fips").agg(
         F.max(F.struct("fetched_at", "response_id")).alias("_b")
     )
     return status.join(
         best.select(F.col("_b.response_id").alias("response_id")), "response_id", "left_semi"
-    ).drop("valid")
+    )
 
 
 def census_demographics(

@@ -20,9 +20,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with its parsed geometry (null unless good) and a ``good`` flag.
 
     Good means HTTP 200 and a FeatureCollection whose first feature is a
-    Polygon or MultiPolygon with a vertex.
+    Polygon or MultiPolygon with a vertex.  The body must be JSON as a whole, with
+    nothing behind it.
     """
-    body = F.col("body")
+    # Brackets around the body make text after it an error, or a second value.
+    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    body = F.when(whole.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull(), F.col("body"))
     kind = F.get_json_object(body, "$.type")
     g = geo.geojson_geometry(F.get_json_object(body, "$.features[0].geometry"))
     parsed = responses.withColumn("geometry", F.when((F.col("status_code") == 200) & (kind == "FeatureCollection"), g))

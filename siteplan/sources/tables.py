@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -136,9 +138,35 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _intermediate.get() is not None:
+        _intermediate.get().append(path)
     return spark.read.parquet(path)
 
 
+#: Tables that ``materialize`` wrote since the outermost ``intermediate_tables`` began.
+_intermediate: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession):
+    """Delete the tables that ``materialize`` writes inside this block when it ends.
+
+    For jobs whose result is stored elsewhere by then.  In nested blocks, the outermost
+    one deletes.
+    """
+    if _intermediate.get() is not None:
+        yield
+        return
+    token = _intermediate.set([])
+    try:
+        yield
+    finally:
+        for path in _intermediate.get():
+            p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        _intermediate.reset(token)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Cut lineage: ``materialize`` under a generic label (use with ``DataFrame.transform``)."""
     return materialize(df, "stage")
