@@ -1,16 +1,17 @@
 """Road graph, drive-time reachability and drive-time trade areas.
 
-Reachability is a bounded multi-source Bellman–Ford over DataFrames.  Roads are
-first cut into spans between junctions; then all sites advance together, one
-junction a round, and only from where their time improved.  Each round's new times
-are written to the shared checkpoint folder, so lineage stays short and a lost
-executor only replays one round.
+Reachability is a local matter: within a few minutes nobody leaves the surroundings.
+Spark brings each site together with the roads around it, once, and the ways from it
+are searched there.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +25,12 @@ from siteplan.config import (
     SLOW_SPEED_KMH,
 )
 from siteplan.functions import grid
-from siteplan.functions.distance import in_range, metres
+from siteplan.functions.distance import in_range, metres, miles
 from siteplan.operators import proximity
-from siteplan.sources.tables import cut, materialize
+from siteplan.sources.tables import cut
+
+#: Sites whose ways one task searches.
+SITES_PER_SEARCH = 100
 
 
 def node_positions(nodes: DataFrame) -> DataFrame:
@@ -84,63 +88,65 @@ def snap_sites(sites: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFram
     return proximity.nearest(probes, targets, ["store_number"], target_id="node_id").select("store_number", "node_id")
 
 
-def road_spans(edges: DataFrame, starts: DataFrame, longest: int) -> tuple[DataFrame, DataFrame]:
-    """Stretches of road that begin at a junction, and those among them that end at one.
-
-    A junction is a start node or a node with more than two neighbours.  Between
-    junctions a road has no choices, so one row (root, node_id, seconds) for each node
-    along it says all.  The way back to the root is found by pointer doubling: each
-    round doubles the edges covered, and what takes over ``longest`` seconds goes, so
-    even closed loops end after a few rounds.
-    """
-    ends = edges.select("src", "dst")
-    neighbours = ends.union(ends.select("dst", "src")).distinct().groupBy(F.col("src").alias("node_id")).count()
-    junctions = materialize(neighbours.where("count > 2").select("node_id").union(starts.select("node_id")).distinct(), "junctions")
-    from_junction = F.col("src") == F.col("node_id")
-    near = F.col("seconds") <= longest
-    done = materialize(edges.join(junctions, from_junction, "left_semi").where(near).select(F.col("src").alias("root"), "src", "dst", "seconds"), "spans")
-    # An edge from any other node goes on from the one edge that reaches it from its other side.
-    before = ends.select(F.col("src").alias("before_src"), F.col("dst").alias("before_dst"))
-    inner = edges.join(junctions, from_junction, "left_anti").where(near)
-    waiting = inner.join(before, (F.col("src") == F.col("before_dst")) & (F.col("dst") != F.col("before_src")))
-    waiting = materialize(waiting.select("src", "dst", "seconds", "before_src", "before_dst"), "spans")
-    link = F.expr("w.before_src = b.src and w.before_dst = b.dst")
-    total = (F.col("w.seconds") + F.col("b.seconds")).alias("seconds")
-    while not waiting.isEmpty():
-        w = waiting.alias("w")
-        rooted = w.join(done.alias("b"), link).select("b.root", "w.src", "w.dst", total).where(near)
-        further = w.join(waiting.alias("b"), link).select("w.src", "w.dst", total, "b.before_src", "b.before_dst").where(near)
-        done, waiting = done.union(materialize(rooted, "spans")), materialize(further, "spans")
-    spans = done.groupBy("root", F.col("dst").alias("node_id")).agg(F.min("seconds").alias("seconds")).transform(cut)
-    return spans, spans.join(junctions, "node_id", "left_semi")
-
-
 def reachable_nodes(sites: DataFrame, edges: DataFrame, nodes: DataFrame, budget_col: str = "budget_seconds") -> DataFrame:
     """Least driving seconds from each site to every node within its budget.
 
-    ``sites`` has store_number, latitude, longitude and a budget in seconds.  Rounds
-    go from junction to junction and write only the times they improve; the nodes in
-    between follow in one join at the end.
+    ``sites`` has store_number, latitude, longitude and a budget in seconds.  No road is
+    driven faster than the fastest edge, which bounds how far from a site its way can lead.
+    So each road goes to the tiles from which it can be reached, and a tile's sites find
+    their ways in one task, whatever the number of junctions on them.
     """
-    key = ["store_number", "node_id"]
+    position = node_positions(nodes)
     budgets = sites.select("store_number", F.col(budget_col).cast("long").alias("budget"))
-    snapped = snap_sites(sites, edges, nodes).join(budgets, "store_number")
-    latest = materialize(snapped.select(*key, F.lit(0).cast("long").alias("seconds"), "budget"), "reach")
-    spans, hops = road_spans(edges, latest, latest.agg(F.max("budget")).first()[0] or 0)
-    hops = materialize(hops.select(F.col("root").alias("node_id"), F.col("node_id").alias("to"), F.col("seconds").alias("more")), "hops")
-    total = F.col("seconds") + F.col("more")
-    times = latest
-    while not latest.isEmpty():
-        onward = latest.join(hops, "node_id").where(total <= F.col("budget")).groupBy("store_number", F.col("to").alias("node_id"))
-        found = onward.agg(F.min(total).alias("seconds"), F.first("budget").alias("budget")).alias("n")
-        no_better = F.expr("n.store_number = t.store_number and n.node_id = t.node_id and t.seconds <= n.seconds")
-        latest = materialize(found.join(times.alias("t"), no_better, "left_anti"), "reach")
-        times = times.union(latest)
-    best = times.groupBy(*key).agg(F.min("seconds").alias("seconds"), F.first("budget").alias("budget")).transform(cut)
-    along = spans.select(F.col("root"), F.col("node_id").alias("to"), F.col("seconds").alias("more"))
-    between = best.join(along, F.col("node_id") == F.col("root")).where(total <= F.col("budget"))
-    every = best.select(*key, "seconds").union(between.select("store_number", "to", total))
-    return every.groupBy(*key).agg(F.min("seconds").alias("seconds")).transform(cut)
+    starts = snap_sites(sites, edges, nodes).join(budgets, "store_number").join(position, "node_id").transform(cut)
+    at = [position.select(F.col("node_id").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in ("latitude", "longitude"))) for end in ("src", "dst")]
+    length = miles(*(F.col(f"{end}_{c}") for end in ("src", "dst") for c in ("latitude", "longitude")))
+    roads = edges.join(at[0], "src").join(at[1], "dst").select(
+        "src", "dst", "seconds", "src_latitude", "src_longitude", (length / F.col("seconds")).alias("speed")
+    ).transform(cut)
+    farthest = (starts.agg(F.max("budget")).first()[0] or 0) * (roads.agg(F.max("speed")).first()[0] or 0.0)
+    farthest = min(farthest * (1 + 1e-9), proximity.NEAREST_LEVELS[-1])
+    side = proximity.tile_size(2 * farthest)
+    starts = starts.withColumns({"tx": F.floor(F.col("longitude") / side), "ty": F.floor(F.col("latitude") / side)})
+    # Where many sites crowd into a tile, several tasks share them.
+    tiles = starts.groupBy("tx", "ty").agg(F.ceil(F.count("*") / SITES_PER_SEARCH).alias("shares"))
+    share = F.pmod(F.xxhash64("store_number"), "shares").alias("site_share")
+    starts = starts.join(tiles, ["tx", "ty"]).select(
+        "store_number", "node_id", "budget", F.col("tx").alias("site_tx"), F.col("ty").alias("site_ty"), share
+    )
+    reached_from = F.explode(proximity.probe_tiles(F.col("src_latitude"), F.col("src_longitude"), farthest, side)).alias("tile")
+    near = roads.select("src", "dst", "seconds", reached_from).select("src", "dst", "seconds", "tile.*").join(tiles, ["tx", "ty"])
+    shares = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")
+    near = near.select("src", "dst", "seconds", "tx", "ty", shares).groupBy("tx", "ty", "share")
+    together = near.cogroup(starts.groupBy("site_tx", "site_ty", "site_share"))
+    return together.applyInArrow(_shortest_ways, "store_number string, node_id long, seconds long").transform(cut)
+
+
+def _shortest_ways(roads: pa.Table, starts: pa.Table) -> pa.Table:
+    """Dijkstra's search from each start, over the roads that any of them can reach."""
+    src, dst = (roads.column(c).to_numpy() for c in ("src", "dst"))
+    ids = np.unique(np.concatenate([src, dst, starts.column("node_id").to_numpy()]))
+    order = np.argsort(src, kind="stable")
+    first = np.searchsorted(src[order], ids).tolist() + [len(order)]
+    ends, seconds = np.searchsorted(ids, dst[order]).tolist(), roads.column("seconds").to_numpy()[order].tolist()
+    stores, reached, times = [], [], []
+    for store, node, budget in zip(*(starts.column(c).to_pylist() for c in ("store_number", "node_id", "budget"))):
+        start = int(np.searchsorted(ids, node))
+        best, queue = {start: 0}, [(0, start)]
+        while queue:
+            so_far, here = heapq.heappop(queue)
+            if so_far > best[here]:
+                continue
+            for i in range(first[here], first[here + 1]):
+                total = so_far + seconds[i]
+                if total <= budget and total < best.get(ends[i], budget + 1):
+                    best[ends[i]] = total
+                    heapq.heappush(queue, (total, ends[i]))
+        stores += [store] * len(best)
+        reached.append(ids[list(best)])
+        times += best.values()
+    nodes = np.concatenate(reached) if reached else np.zeros(0, np.int64)
+    return pa.table({"store_number": pa.array(stores, pa.string()), "node_id": nodes, "seconds": pa.array(times, pa.int64())})
 
 
 def _hex_extent(phi: Column) -> Column:
