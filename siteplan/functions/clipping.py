@@ -107,6 +107,40 @@ def clip_polygons_to_hexagon(polygons, cx: float, cy: float, s: float):
     return area, shapes
 
 
+def clip_polygons_to_hexagons(polygons, centres: np.ndarray, s: float):
+    """Clip polygons to many hexagons: yields (place in ``centres``, area, clipped polygons around that centre).
+
+    The hexagons are halved again and again, and with them the polygons, so that the
+    last steps handle only the few edges near each hexagon.
+    """
+    waiting = [(polygons, np.arange(len(centres)))]
+    while waiting:
+        near, which = waiting.pop()
+        own = centres[which]
+        axis = int(np.argmax(np.ptp(own, axis=0)))
+        lower = own[:, axis] <= (own[:, axis].min() + own[:, axis].max()) / 2
+        if len(which) > 2 and not lower.all():
+            for part, up in ((which[lower], True), (which[~lower], False)):
+                limit = centres[part, axis].max() + s if up else centres[part, axis].min() - s
+                halves = [[_clip_at(ring, axis, limit, up) for ring in rings] for rings in near]
+                waiting.append(([rings for rings in halves if len(rings[0])], part))
+            continue
+        for i in which:
+            moved = [[ring - centres[i] if len(ring) else ring for ring in rings] for rings in near]
+            area, pieces = clip_polygons_to_hexagon(moved, 0.0, 0.0, s)
+            # What rounding can leave where a polygon only touches the cell.
+            size = max((np.abs(ring).max() for rings in moved for ring in rings if len(ring)), default=0.0) + np.abs(centres[i]).max()
+            if area > 8 * np.finfo(float).eps * size * s:
+                yield int(i), area, pieces
+
+
+def _clip_at(ring: np.ndarray, axis: int, limit: float, up: bool) -> np.ndarray:
+    """The part of a ring up to a limit on one axis, or from it on."""
+    line = np.full((2, 2), limit)
+    line[:, 1 - axis] = (0.0, 1.0) if up == (axis == 0) else (1.0, 0.0)
+    return _clip_half_plane(ring, *line)
+
+
 def _orient(ring: np.ndarray, ccw: bool) -> np.ndarray:
     a = signed_area(ring)
     return ring if (a > 0) == ccw else ring[::-1]

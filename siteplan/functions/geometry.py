@@ -141,7 +141,12 @@ def _crosses(e: Column, px: Column, py: Column) -> Column:
 
 def point_in_ring(ring: Column, px: Column, py: Column) -> Column:
     """Even-odd ray test; a point on a shared edge belongs to exactly one side."""
-    return (F.size(F.filter(ring_edges(ring), lambda e: _crosses(e, px, py))) % 2) == 1
+    return crosses_odd(ring_edges(ring), px, py)
+
+
+def crosses_odd(edges: Column, px: Column, py: Column) -> Column:
+    """True when a ray from the point to the right crosses an odd number of edges."""
+    return (F.size(F.filter(edges, lambda e: _crosses(e, px, py))) % 2) == 1
 
 
 def point_in_geometry(geom: Column, px: Column, py: Column) -> Column:

@@ -8,15 +8,19 @@ distance ``d``, so the candidate set is a superset of the true neighbours.
 
 ``nearest`` repeats the search with growing radii.  A probe whose best hit lies
 within the searched radius is final (nothing closer can be outside the box);
-the rest go to the next, wider level.  The last radius spans the whole globe,
-so every probe is answered exactly with no distance cap.
+the rest go to the next, wider level.
+
+Where nothing is near, wider boxes would hold nearly all targets.  There, tiles are
+compared instead of points, from large to small: a tile of targets stays only if it
+could hold a nearer one than the nearest tile surely does.  Few tiles stay for each
+tile of probes, however many targets lie farther away, and there is no distance cap.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteplan.config import EARTH_RADIUS_MILES
@@ -24,7 +28,11 @@ from siteplan.functions.distance import miles
 from siteplan.sources.tables import checkpoint_root, cut
 
 MILES_PER_DEG = EARTH_RADIUS_MILES * math.pi / 180.0
-NEAREST_LEVELS = (0.5, 4.0, 32.0, 256.0, 2048.0, 12500.0)
+NEAREST_LEVELS = (0.5, 4.0, 32.0)
+
+#: Side in degrees of the smallest tiles compared, and how many of them larger ones have on a side.
+_FAR_TILE = 4.0 / MILES_PER_DEG
+_FAR_SIZES = (64, 8, 1)
 
 
 def probe_tiles(lat: Column, lon: Column, radius_miles: float, tile_deg: float) -> Column:
@@ -129,6 +137,10 @@ def nearest(
         best = best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in out_cols[len(keys):]]).transform(cut)
         found.append(best)
         remaining = remaining.join(best.select(*keys), keys, "left_anti").transform(cut)
+    if not remaining.isEmpty():
+        pairs = _far_candidates(remaining, tgt, group_cols, (probe_lat, probe_lon), (target_lat, target_lon))
+        best = pairs.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_b"))
+        found.append(best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in out_cols[len(keys):]]).transform(cut))
     if not found:
         return probes.sparkSession.createDataFrame([], probes.select(*keys).schema).select(
             *keys, F.lit(None).cast("double").alias("dist_miles"),
@@ -140,6 +152,44 @@ def nearest(
     return out
 
 
+def _far_candidates(
+    probes: DataFrame, targets: DataFrame, group_cols: list[str], probe_at: tuple[str, str], target_at: tuple[str, str]
+) -> DataFrame:
+    """Probes with all targets that could be their nearest, and ``dist_miles``."""
+    group = [F.col(c) for c in group_cols] or [F.lit(0)]
+    p = _tiled(probes.withColumn("_g", F.struct(*group)), "_p", *probe_at)
+    t = _tiled(targets.withColumn("_g", F.struct(*group)), "_t", *target_at).drop(*group_cols)
+    tiles = lambda df, side, size: df.select("_g", *(F.floor(F.col(f"{side}{axis}") / size).alias(f"{side}{axis}") for axis in "xy")).distinct()
+    # The globe has a few thousand of the largest tiles, so all of one group's fit into a row.
+    largest = _FAR_SIZES[0]
+    known = tiles(t, "_t", largest).groupBy("_g").agg(F.collect_list(F.struct("_tx", "_ty")).alias("_all"))
+    pairs = tiles(p, "_p", largest).join(known, "_g").select("_g", "_px", "_py", F.explode("_all").alias("_one")).select("_g", "_px", "_py", "_one.*")
+    pairs = _could_be_nearest(pairs, largest)
+    for larger, size in zip(_FAR_SIZES, _FAR_SIZES[1:]):
+        for df, side in ((p, "_p"), (t, "_t")):
+            above = [f"{side}{axis}_above" for axis in "xy"]
+            own = tiles(df, side, size)
+            own = own.withColumns({name: F.floor(F.col(name[:3]) / (larger // size)) for name in above})
+            pairs = pairs.withColumnsRenamed(dict(zip((f"{side}x", f"{side}y"), above))).join(own, ["_g", *above]).drop(*above)
+        pairs = _could_be_nearest(pairs, size)
+    near = p.join(pairs, ["_g", "_px", "_py"]).join(t, ["_g", "_tx", "_ty"])
+    return near.withColumn("dist_miles", miles(*(F.col(c) for c in (*probe_at, *target_at))))
+
+
+def _tiled(points: DataFrame, side: str, lat: str, lon: str) -> DataFrame:
+    return points.withColumns({f"{side}x": F.floor(F.col(lon) / _FAR_TILE), f"{side}y": F.floor(F.col(lat) / _FAR_TILE)})
+
+
+def _could_be_nearest(pairs: DataFrame, size: int) -> DataFrame:
+    """Pairs of tiles without those whose targets are all farther than any target of another pair."""
+    side = _FAR_TILE * size
+    middle = [(F.col(c) + 0.5) * side for c in ("_py", "_px", "_ty", "_tx")]
+    # No point is farther from its tile's middle than this.
+    reach = 2 * EARTH_RADIUS_MILES * math.asin(min(1.0, math.radians(side) / 2 * math.sqrt(2) / 2))
+    away = F.min("_d").over(Window.partitionBy("_g", "_px", "_py"))
+    return pairs.withColumn("_d", miles(*middle)).withColumn("_least", away).where(F.col("_d") <= F.col("_least") + 4 * reach + 1e-6).drop("_d", "_least")
+
+
 def exclude_near(
     candidates: DataFrame,
     sites: DataFrame,

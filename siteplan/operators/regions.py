@@ -10,16 +10,16 @@ Design for scale:
   not edges x cells.
 * Clipping touches only border cells (cells within one circumradius of an
   edge); interior cells get the whole hexagon without any geometry work.  The
-  border clip is an Arrow-batched numpy helper per (polygon, cell) row.
+  border clip is a numpy helper that gets each polygon once, with its cells.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from siteplan.config import EARTH_RADIUS_KM, HEX_SIDE_KM
 from siteplan.functions import clipping
@@ -224,44 +224,25 @@ def project_geometry(geom: Column, lon0: Column, lat0: Column) -> Column:
     return geo.map_vertices(geom, proj)
 
 
-CLIP_TYPE = T.StructType(
-    [
-        T.StructField("area_sqkm", T.DoubleType()),
-        T.StructField("shape", T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))),
-    ]
-)
-
-
-@F.pandas_udf(CLIP_TYPE)
-def _clip_cells(xs: pd.Series, ys: pd.Series, lens: pd.Series, pidx: pd.Series, ridx: pd.Series,
-                cid: pd.Series, lon0: pd.Series, lat0: pd.Series, want_shape: pd.Series) -> pd.DataFrame:
-    areas, shapes = [], []
-    mask = (1 << 28) - 1
-    for x, y, n, p, k, c, l0, a0, ws in zip(xs, ys, lens, pidx, ridx, cid, lon0, lat0, want_shape):
-        c = int(c)
-        q = ((c >> 28) & mask) - (1 << 27)
-        r = (c & mask) - (1 << 27)
-        cx = HEX_SIDE_KM * grid.SQRT3 * (q + r / 2.0)
-        cy = 1.5 * HEX_SIDE_KM * r
-        polys = clipping.split_rings(x - cx, y - cy, n, p, k)
-        area, pieces = clipping.clip_polygons_to_hexagon(polys, 0.0, 0.0, HEX_SIDE_KM)
-        # What rounding can leave where a polygon only touches the cell.
-        noise = 8 * np.finfo(float).eps * max(np.abs(x - cx).max(initial=0), np.abs(y - cy).max(initial=0)) * HEX_SIDE_KM
-        areas.append(area if area > noise else 0.0)
-        pieces = [[ring + (cx, cy) if len(ring) else ring for ring in poly] for poly in pieces]
-        if ws:
-            shapes.append([[clipping.unproject_ring(ring, l0, a0, EARTH_RADIUS_KM) for ring in poly] for poly in pieces])
-        else:
-            shapes.append(None)
-    return pd.DataFrame({"area_sqkm": areas, "shape": shapes})
-
-
-# Keep the optimizer from copying the clip call into filters above it.
-_clip_cells = _clip_cells.asNondeterministic()
-
-
-def _to_geometry(shape: Column) -> Column:
-    return F.transform(shape, lambda p: F.transform(p, lambda r: F.transform(r, lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))))
+def _clip_border(batches, keys: list[str], with_shape: bool):
+    """Each polygon's border cells with their part of it."""
+    for batch in batches:
+        rows, cells, areas, shapes = [], [], [], []
+        for i, row in enumerate(batch.drop_columns(keys).to_pylist()):
+            polygons = clipping.split_rings(*(row[f"flat{n}"] for n in range(5)))
+            centres = np.column_stack([row["x"], row["y"]])
+            for at, area, pieces in clipping.clip_polygons_to_hexagons(polygons, centres, HEX_SIDE_KM):
+                rows.append(i)
+                cells.append(row["cells"][at])
+                areas.append(area)
+                if with_shape:
+                    back = lambda ring: clipping.unproject_ring(ring + centres[at] if len(ring) else ring, row["lon0"], row["lat0"], EARTH_RADIUS_KM)
+                    shapes.append([[[{"x": x, "y": y} for x, y in back(ring)] for ring in polygon] for polygon in pieces])
+        out = {k: batch.column(k).take(pa.array(rows, pa.int64())) for k in keys}
+        out |= {"cell_id": pa.array(cells, pa.int64()), "area_sqkm": pa.array(areas, pa.float64())}
+        if with_shape:
+            out["geometry"] = pa.array(shapes, to_arrow_type(geo.GEOMETRY))
+        yield pa.RecordBatch.from_pydict(out)
 
 
 def polygon_cells(polys: DataFrame, keys: list[str], with_shape: bool = False) -> DataFrame:
@@ -278,22 +259,15 @@ def polygon_cells(polys: DataFrame, keys: list[str], with_shape: bool = False) -
     inner = inner.withColumn("area_sqkm", F.lit(grid.HEX_AREA_KM2))
     if with_shape:
         inner = inner.withColumn("geometry", grid.hexagon_degrees(F.col("cell_id"), F.col("lon0"), F.col("lat0")))
+    # One row holds a polygon and all cells on its border: no outline is copied to its cells.
     plane = polys.select(*keys, "lon0", "lat0", project_geometry(F.col("geometry"), F.col("lon0"), F.col("lat0")).alias("pg"))
-    flat = ["_xs", "_ys", "_lens", "_pidx", "_ridx"]
-    args = plane.select(*keys, "lon0", "lat0", *[c.alias(n) for c, n in zip(_flat_geometry(F.col("pg")), flat)])
-    clipped = (
-        args.join(border, keys)
-        .select(
-            *keys, "cell_id",
-            _clip_cells(*[F.col(n) for n in flat], F.col("cell_id"), F.col("lon0"), F.col("lat0"), F.lit(with_shape)).alias("clip"),
-        )
-        .filter(F.col("clip.area_sqkm") > 0)
-        .withColumn("area_sqkm", F.col("clip.area_sqkm"))
-    )
-    if with_shape:
-        clipped = clipped.withColumn("geometry", _to_geometry(F.col("clip.shape")))
+    flat = plane.select(*keys, "lon0", "lat0", *[c.alias(f"flat{n}") for n, c in enumerate(_flat_geometry(F.col("pg")))])
+    x, y = grid.center_xy(grid.cell_q(F.col("cell_id")), grid.cell_r(F.col("cell_id")))
+    cells = border.select(*keys, F.struct("cell_id", x.alias("x"), y.alias("y")).alias("c")).groupBy(*keys).agg(F.collect_list("c").alias("c"))
+    cells = cells.select(*keys, F.col("c.cell_id").alias("cells"), F.col("c.x").alias("x"), F.col("c.y").alias("y"))
     cols = [*keys, "cell_id", "area_sqkm"] + (["geometry"] if with_shape else [])
-    return inner.select(*cols).unionByName(clipped.select(*cols))
+    clipped = flat.join(cells, keys).mapInArrow(lambda batches: _clip_border(batches, keys, with_shape), inner.select(*cols).schema)
+    return inner.select(*cols).unionByName(clipped)
 
 
 def geometry_area_sqkm(geom: Column, lon0: Column, lat0: Column) -> Column:
@@ -361,22 +335,29 @@ def locate_points(points: DataFrame, polys: DataFrame, poly_cols: list[str], til
                   lon: str = "longitude", lat: str = "latitude", how: str = "left") -> DataFrame:
     """Point-in-polygon join through a tile equi-join, then the exact even-odd test.
 
-    ``polys`` has ``geometry`` plus ``poly_cols``.  Polygons are exploded over
-    the tiles their bounding box meets; each point probes only its own tile.
+    ``polys`` has ``geometry`` plus ``poly_cols``.  A tile that a polygon's bounding box
+    meets gets only the edges that a ray from one of its points to the right can cross;
+    each point probes only its own tile.
     """
     box = geo.bbox(F.col("geometry"))
+    rings = F.flatten(F.transform("geometry", lambda p: F.transform(p, geo.ring_edges)))
     ptiles = polys.select(
-        *poly_cols,
-        F.col("geometry").alias("_g"),
-        F.explode(tile_keys(box["min_x"], box["max_x"], box["min_y"], box["max_y"], tile)).alias("_t"),
-    ).select(*poly_cols, "_g", F.col("_t.tx").alias("_ptx"), F.col("_t.ty").alias("_pty"))
+        *poly_cols, F.flatten(rings).alias("_e"), F.explode(tile_keys(box["min_x"], box["max_x"], box["min_y"], box["max_y"], tile)).alias("_t")
+    )
+    # Bounds a little wider than the tile make up for rounding.
+    low_x, low_y, high_y = (F.col("_t.tx") - 0.001) * tile, (F.col("_t.ty") - 0.001) * tile, (F.col("_t.ty") + 1.001) * tile
+    near = F.filter(
+        "_e",
+        lambda e: (F.greatest(e["a"]["x"], e["b"]["x"]) >= low_x)
+        & (F.greatest(e["a"]["y"], e["b"]["y"]) >= low_y)
+        & (F.least(e["a"]["y"], e["b"]["y"]) <= high_y),
+    )
+    ptiles = ptiles.select(*poly_cols, near.alias("_e"), F.col("_t.tx").alias("_ptx"), F.col("_t.ty").alias("_pty")).where("size(_e) > 0")
     keyed = points.withColumn("_qtx", F.floor(F.col(lon) / tile)).withColumn("_qty", F.floor(F.col(lat) / tile))
     cond = (
-        (F.col("_qtx") == F.col("_ptx"))
-        & (F.col("_qty") == F.col("_pty"))
-        & geo.point_in_geometry(F.col("_g"), F.col(lon), F.col(lat))
+        (F.col("_qtx") == F.col("_ptx")) & (F.col("_qty") == F.col("_pty")) & geo.crosses_odd(F.col("_e"), F.col(lon), F.col(lat))
     )
-    return keyed.join(ptiles, cond, how).drop("_qtx", "_qty", "_ptx", "_pty", "_g")
+    return keyed.join(ptiles, cond, how).drop("_qtx", "_qty", "_ptx", "_pty", "_e")
 
 
 def zone_area_measure(zones: DataFrame, grids: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from siteplan.config import (
     CELL_AREA_KM2,
     DRIVABLE_ROADS,
+    EARTH_RADIUS_MILES,
     FAST_ROADS,
     FAST_SPEED_KMH,
     HEX_SIDE_KM,
@@ -105,7 +106,7 @@ def reachable_nodes(sites: DataFrame, edges: DataFrame, nodes: DataFrame, budget
         "src", "dst", "seconds", "src_latitude", "src_longitude", (length / F.col("seconds")).alias("speed")
     ).transform(cut)
     farthest = (starts.agg(F.max("budget")).first()[0] or 0) * (roads.agg(F.max("speed")).first()[0] or 0.0)
-    farthest = min(farthest * (1 + 1e-9), proximity.NEAREST_LEVELS[-1])
+    farthest = min(farthest * (1 + 1e-9), math.pi * EARTH_RADIUS_MILES)
     side = proximity.tile_size(2 * farthest)
     starts = starts.withColumns({"tx": F.floor(F.col("longitude") / side), "ty": F.floor(F.col("latitude") / side)})
     # Where many sites crowd into a tile, several tasks share them.

@@ -122,18 +122,14 @@ def area_demographics(areas: DataFrame, zones_demo: DataFrame, grids: DataFrame,
     zd = zones_demo.withColumn("zgeom", geo.wkt_to_geometry(F.col("geometry_wkt"))).filter(
         F.col("zgeom").isNotNull() & (F.size("zgeom") > 0)
     )
-    abox, zbox = geo.bbox(F.col("geometry")), geo.bbox(F.col("zgeom"))
-    ag = regions.project_geometry(F.col("geometry"), F.col("lon0"), F.col("lat0"))
-    at = ok.select(
-        "store_number", "lon0", "lat0",
-        *[c.alias(f"_a{i}") for i, c in enumerate(regions._flat_geometry(ag))],
-        F.explode(regions.tile_keys(abox["min_x"], abox["max_x"], abox["min_y"], abox["max_y"], tile)).alias("t"),
-    )
-    zt = zd.select(
-        "geoid", "zgeom", "total_population", "total_households",
-        F.explode(regions.tile_keys(zbox["min_x"], zbox["max_x"], zbox["min_y"], zbox["max_y"], tile)).alias("t"),
+    tiled = lambda df, key, shape: df.select(
+        key, F.explode(regions.tile_keys(*(geo.bbox(F.col(shape))[side] for side in ("min_x", "max_x", "min_y", "max_y")), tile)).alias("t")
     )
-    pairs = at.join(zt, "t").drop("t").dropDuplicates(["store_number", "geoid"])
+    # Only ids go to the tiles; both shapes join each pair once.
+    met = tiled(ok, "store_number", "geometry").join(tiled(zd, "geoid", "zgeom"), "t").select("store_number", "geoid").distinct()
+    ag = regions.project_geometry(F.col("geometry"), F.col("lon0"), F.col("lat0"))
+    areas = ok.select("store_number", "lon0", "lat0", *[c.alias(f"_a{i}") for i, c in enumerate(regions._flat_geometry(ag))])
+    pairs = met.join(areas, "store_number").join(zd.select("geoid", "zgeom", "total_population", "total_households"), "geoid")
     zg = regions.project_geometry(F.col("zgeom"), F.col("lon0"), F.col("lat0"))
     staged = pairs.select(
         "store_number", "geoid", "total_population", "total_households", *[f"_a{i}" for i in range(5)],

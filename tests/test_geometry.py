@@ -150,3 +150,32 @@ def test_clipped_cells_sum_to_polygon_area(spark):
         (F.abs(regions.geometry_area_sqkm(F.col("geometry"), F.lit(-71.05), F.lit(42.35)) - F.col("area_sqkm"))).alias("d")
     ).agg(F.max("d")).first()[0]
     assert shape_area < 1e-6
+
+
+def test_many_hexagons_are_clipped_as_one_by_one():
+    rng = np.random.default_rng(3)
+    angles = np.sort(rng.random(400)) * 2 * np.pi
+    outline = (6 + rng.random(400) * 3)[:, None] * np.column_stack([np.cos(angles), np.sin(angles)])
+    shapes = [[outline, square(-2, -2, 1.3, 2)], [square(-1, -1, 0, 0)]]
+    s = 0.6
+    centres = np.array([(s * math.sqrt(3) * (q + r / 2), 1.5 * s * r) for q in range(-12, 13) for r in range(-12, 13)])
+    got = {i: area for i, area, _ in clipping.clip_polygons_to_hexagons(shapes, centres, s)}
+    for i, centre in enumerate(centres):
+        area, _ = clipping.clip_polygons_to_hexagon(shapes, *centre, s)
+        assert math.isclose(got.get(i, 0.0), area, abs_tol=1e-12)
+    assert math.isclose(sum(got.values()), clipping.polygons_area(shapes), rel_tol=1e-12)
+
+
+def test_points_meet_only_the_edges_near_their_tile(spark):
+    rng = np.random.default_rng(4)
+    rings = {"a": [square(0.01, 0.01, 0.9, 0.8), square(0.2, 0.2, 0.6, 0.61)], "b": [square(0.3, 0.3, 0.5, 0.5)], "c": [square(0.9, 0.01, 1.2, 0.8)]}
+    wkt = lambda polygon: "POLYGON (" + ", ".join("(" + ", ".join(f"{x} {y}" for x, y in [*ring, ring[0]]) + ")" for ring in polygon) + ")"
+    polys = spark.createDataFrame([(k, wkt(v)) for k, v in rings.items()], "k string, w string").select("k", geo.wkt_to_geometry(F.col("w")).alias("geometry"))
+    points = [(i, float(x), float(y)) for i, (x, y) in enumerate(rng.random((800, 2)) * 1.3)]
+    got = {(r.i, r.k) for r in regions.locate_points(spark.createDataFrame(points, "i int, longitude double, latitude double"), polys, ["k"]).collect()}
+    within = lambda ring, x, y: ring[:, 0].min() <= x < ring[:, 0].max() and ring[:, 1].min() <= y < ring[:, 1].max()
+    expected = set()
+    for i, x, y in points:
+        hits = [k for k, (outer, *holes) in rings.items() if within(outer, x, y) and not any(within(h, x, y) for h in holes)]
+        expected |= {(i, k) for k in hits or [None]}
+    assert got == expected
