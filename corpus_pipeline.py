@@ -23,8 +23,8 @@ from siteplan.sources.tables import materialize, read_table
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't rejected by the model of any language learned from labelled ones."""
-    found = language.predict_language(docs, language.learnable(docs))
-    return found.where("not rejected").select(*map(_column, docs.columns))
+    found = language.predict_language(_packed(docs), language.learnable(docs))
+    return _unpacked(found.where("not rejected"), docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = decontaminate.find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where("size(hits) = 0").select(*map(_column, docs.columns))
+    found = decontaminate.find_benchmark_text(_packed(docs), read_table(spark, sf_dir, "benchmark"))
+    return _unpacked(found.where("size(hits) = 0"), docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,5 +82,14 @@ def _column(name: str):
     return F.col(f"`{name}`")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns in one, where no column that an operator adds can replace them."""
+    return docs.select("text", F.struct(*(_column(c) for c in docs.columns if c != "text")).alias("document"))
+
+
+def _unpacked(found: DataFrame, columns: list[str]) -> DataFrame:
+    return found.select(*(F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in columns))
+
+
 def _first_of_groups(docs: DataFrame) -> DataFrame:
     return near_copies.near_copy_groups(docs).where("doc_id = component_id").select("doc_id")
