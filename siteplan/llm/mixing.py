@@ -40,15 +40,15 @@ class Mix:
     def __init__(self, documents: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, most: int = 2, block: int = BLOCK, shards: int = 64):
         self.block, self.shards = block, shards
         groups = max(1, -(-documents.count() // _GROUP))
-        kept = documents.withColumns(
-            {
-                "_size": word_count("text"),
-                "_group": F.pmod(F.xxhash64("doc_id"), F.lit(groups)),
-                "_text": F.xxhash64("text"),
-            }
-        )
         columns = [F.col(f"`{c}`") for c in documents.columns]
-        self.rows = kept.select(F.struct(*columns).alias("document"), "doc_id", "source", "_size", "_group", "_text")
+        self.rows = documents.select(
+            F.struct(*columns).alias("document"),
+            "doc_id",
+            "source",
+            word_count("text").alias("_size"),
+            F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("_group"),
+            F.xxhash64("text").alias("_text"),
+        )
         sizes = materialize(self.rows.select("doc_id", "source", "_size", "_group", "_text"), "sizes")
         by_group = materialize(sizes.groupBy("source", "_group").agg(F.sum("_size").alias("size")), "group-sizes")
         self.sources = materialize(self._targets(by_group, weights, share, most), "source-targets")

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siteplan.llm.hashing import in_pieces
 from siteplan.llm.slices import id_bounds, range_of
 from siteplan.sources.tables import checkpoint_root
 
@@ -39,6 +40,9 @@ PART_BYTES = 16 << 20
 #: Words whose ids a task remembers.
 REMEMBERED_WORDS = 300_000
 
+#: Characters of a word that is not worth remembering.
+_LONG_WORD = 100
+
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _known_words: dict[str, dict[str, bytes]] = {}
 
@@ -123,7 +127,7 @@ def _encoded(batches, tokenizer_file: str, end_id: int, by_word: bool, bounds):
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     end = np.array([end_id], "<u4").tobytes()
-    for batch in batches:
+    for batch in in_pieces(batches):
         texts = [text or "" for text in batch.column("text").to_pylist()]
         if by_word:
             ids = _by_word(tokenizer, texts, _known_words.setdefault(tokenizer_file, {}))
@@ -148,6 +152,9 @@ def _by_word(tokenizer, texts: list[str], known: dict[str, bytes]):
         for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = np.array(code.ids, "<u4").tobytes()
         yield b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > _LONG_WORD:
+                del known[word]
 
 
 def _placed(batches):

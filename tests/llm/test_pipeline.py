@@ -18,6 +18,17 @@ def test_stages_keep_columns_and_take_effect(spark, small):
     assert last.count() == docs.count()
 
 
+def test_columns_named_like_added_ones_stay(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").selectExpr(
+        "*", "concat('s', doc_id) as score", "doc_id + 1 as n_words", "array(doc_id) as items", "doc_id * 2 as _size", "lang as lang_pred", "'x' as `a.b`"
+    )
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small)
+        assert kept.dtypes == docs.dtypes, name
+        same = "score = concat('s', doc_id) and n_words = doc_id + 1 and items = array(doc_id) and _size = doc_id * 2 and lang_pred <=> lang"
+        assert kept.count() == kept.where(same).count() > 0, name
+
+
 def test_run_survives_odd_rows(spark, data_root):
     got = corpus_pipeline.run(spark, f"{data_root}/odd")
     assert got.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and got.count() > 0
