@@ -131,7 +131,7 @@ def _matches(keys: np.ndarray, ascending: np.ndarray):
 
 def _search(batches, known):
     items: _Items = known.value
-    for batch in in_pieces(batches):
+    for batch in in_pieces(batches, 1 << 20):
         words = _word_lists(batch.column("text"))
         at, hashes = _winnowed(words, items.window, items.half)
         key, entry = _matches(hashes, items.keys)

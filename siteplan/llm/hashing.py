@@ -21,6 +21,7 @@ SPACES = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240117)).integers(1, 2**64, 256, dtype=np.uint64)
+_KEPT_POWERS = 1 << 20
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -42,7 +43,9 @@ def _power_table(base: int, n: int) -> np.ndarray:
     if known is None or len(known) < n:
         table = np.full(max(n, 1), base, dtype=np.uint64)
         table[0] = 1
-        known = _powers[base] = np.cumprod(table, dtype=np.uint64)
+        known = np.cumprod(table, dtype=np.uint64)
+        if n <= _KEPT_POWERS:  # workers outlive their task, and longer tables are soon made
+            _powers[base] = known
     return known[:n]
 
 

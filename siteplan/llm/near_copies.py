@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteplan.llm.hashing import utf8_buffer
+from siteplan.llm.hashing import in_pieces, utf8_buffer
 from siteplan.operators.components import connected
 from siteplan.sources.tables import materialize
 
@@ -68,7 +68,7 @@ def links(nodes: DataFrame, max_bits: int, blocks: int) -> DataFrame:
 
 
 def _fingerprints(batches, shingle: int):
-    for batch in batches:
+    for batch in in_pieces(batches):
         raw, offsets = utf8_buffer(batch.column("text"))
         text = raw.tobytes().translate(_LOWER)
         prints = [_simhash(text[a:b].split(), shingle) for a, b in zip(offsets, offsets[1:])]
