@@ -71,8 +71,12 @@ def near_words(words: DataFrame) -> DataFrame:
     )
     # A letter within a run of the same letters can be left out at any place of the run: only its first place counts.
     first_of_run = ~F.endswith("head", "letter")
-    lacking = turned.where("not over").select("word", "n", F.concat("tail", F.lit(_END), "head").alias("beginning"), F.lit(1).alias("longer"), first_of_run.cast("int").alias("shortens"))
-    whole = turned.select("word", "n", F.concat("letter", "tail", F.lit(_END), "head").alias("beginning"), F.lit(0).alias("longer"), F.lit(0).alias("shortens"))
+    lacking = turned.where("not over").select(
+        "word", "n", F.concat("tail", F.lit(_END), "head").alias("beginning"), F.lit(1).alias("longer"), first_of_run.cast("int").alias("shortens")
+    )
+    whole = turned.select(
+        "word", "n", F.concat("letter", "tail", F.lit(_END), "head").alias("beginning"), F.lit(0).alias("longer"), F.lit(0).alias("shortens")
+    )
     group = Window.partitionBy("beginning")
     ranked = group.orderBy(F.desc("n"), F.asc("word"))
     own = F.struct("n", "word")
