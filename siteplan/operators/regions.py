@@ -228,7 +228,8 @@ def _clip_border(batches, keys: list[str], with_shape: bool):
     """Each polygon's border cells with their part of it."""
     for batch in batches:
         rows, cells, areas, shapes = [], [], [], []
-        for i, row in enumerate(batch.drop_columns(keys).to_pylist()):
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i].as_py() for name in batch.schema.names if name not in keys}
             polygons = clipping.split_rings(*(row[f"flat{n}"] for n in range(5)))
             centres = np.column_stack([row["x"], row["y"]])
             for at, area, pieces in clipping.clip_polygons_to_hexagons(polygons, centres, HEX_SIDE_KM):
@@ -266,7 +267,9 @@ def polygon_cells(polys: DataFrame, keys: list[str], with_shape: bool = False) -
     cells = border.select(*keys, F.struct("cell_id", x.alias("x"), y.alias("y")).alias("c")).groupBy(*keys).agg(F.collect_list("c").alias("c"))
     cells = cells.select(*keys, F.col("c.cell_id").alias("cells"), F.col("c.x").alias("x"), F.col("c.y").alias("y"))
     cols = [*keys, "cell_id", "area_sqkm"] + (["geometry"] if with_shape else [])
-    clipped = flat.join(cells, keys).mapInArrow(lambda batches: _clip_border(batches, keys, with_shape), inner.select(*cols).schema)
+    # Few bytes, but much work: a fixed number of tasks keeps them from being merged into one.
+    parts = int(polys.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    clipped = flat.join(cells, keys).repartition(parts, *keys).mapInArrow(lambda batches: _clip_border(batches, keys, with_shape), inner.select(*cols).schema)
     return inner.select(*cols).unionByName(clipped)
 
 
