@@ -110,8 +110,8 @@ def clip_polygons_to_hexagon(polygons, cx: float, cy: float, s: float):
 def clip_polygons_to_hexagons(polygons, centres: np.ndarray, s: float):
     """Clip polygons to many hexagons: yields (place in ``centres``, area, clipped polygons around that centre).
 
-    The hexagons are halved again and again, and with them the polygons, so that the
-    last steps handle only the few edges near each hexagon.
+    Where polygons have many corners, the hexagons are halved again and again, and the
+    polygons with them, so that the last steps handle only the few edges near each hexagon.
     """
     waiting = [(polygons, np.arange(len(centres)))]
     while waiting:
@@ -119,7 +119,7 @@ def clip_polygons_to_hexagons(polygons, centres: np.ndarray, s: float):
         own = centres[which]
         axis = int(np.argmax(np.ptp(own, axis=0)))
         lower = own[:, axis] <= (own[:, axis].min() + own[:, axis].max()) / 2
-        if len(which) > 2 and not lower.all():
+        if sum(len(ring) for rings in near for ring in rings) > 60 and not lower.all():
             for part, up in ((which[lower], True), (which[~lower], False)):
                 limit = centres[part, axis].max() + s if up else centres[part, axis].min() - s
                 halves = [[_clip_at(ring, axis, limit, up) for ring in rings] for rings in near]
