@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from siteplan.config import ALL_MEASURES, POI_CATEGORIES
 from siteplan.functions.distance import in_range
-from siteplan.operators.ranking import leaderboard
+from siteplan.operators.ranking import group_quantiles, leaderboard
 from siteplan.operators.sites import one_per_store
 
 DRIVER_COLUMNS = ["annual_sales", "total_population", "total_households", "total_poi_count", "competitors_within"]
@@ -49,21 +49,16 @@ def describe_features(frame: DataFrame, columns=DRIVER_COLUMNS) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in columns])).alias("p")
     ).select("p.feature", "p.v")
 
-    def q(p: float):
-        return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY v)")
-
     stats = long.filter(F.col("v").isNotNull()).groupBy("feature").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"),
-        q(0.25).alias("p25"),
-        q(0.5).alias("p50"),
-        q(0.75).alias("p75"),
         F.max("v").alias("max"),
     )
+    quartiles = group_quantiles(long, "feature", "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     names = frame.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
-    out = names.join(stats, "feature", "left")
+    out = names.join(stats, "feature", "left").join(quartiles, "feature", "left")
     return out.select(
         "feature", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         *[F.col(c).cast("double").alias(c) for c in ("mean", "stddev", "min", "p25", "p50", "p75", "max")],

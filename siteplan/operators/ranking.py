@@ -80,6 +80,30 @@ def exact_quantile(df: DataFrame, column: str, p: float):
     return own.filter(F.col("_upto") >= k).agg(F.min("_v").alias("_v")).first()["_v"]
 
 
+def group_quantiles(df: DataFrame, group: str, column: str, fractions: dict[str, float]) -> DataFrame:
+    """Exact quantiles of every group at once: ``group`` and a column for each named fraction.
+
+    A quantile p is the smallest value v with at least p of the group's non-null values <= v.
+    Groups are cut into ranges of values, so no task holds a whole group; groups without
+    values are absent.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(group, F.col(column).alias("_v")).agg(F.count("*").alias("_n"))
+    ranged = counts.repartitionByRange(group, "_v").withColumn("_range", F.spark_partition_id()).transform(cut)
+    ranges = ranged.groupBy(group, "_range").agg(F.sum("_n").alias("_n"))  # a row per group and range
+    whole = Window.partitionBy(group)
+    ends = ranges.select(
+        group, "_range", F.sum("_n").over(whole).alias("_all"), (F.sum("_n").over(whole.orderBy("_range")) - F.col("_n")).alias("_before")
+    )
+    within = F.sum("_n").over(Window.partitionBy(group, "_range").orderBy("_v"))
+    placed = ranged.withColumn("_upto", within).join(ends, [group, "_range"]).withColumn("_upto", F.col("_upto") + F.col("_before"))
+
+    def value(p: float) -> Column:
+        part = Fraction(p).limit_denominator(1_000_000)
+        return F.min(F.when(F.col("_upto") * part.denominator >= F.col("_all") * part.numerator, F.col("_v")))
+
+    return placed.groupBy(group).agg(*(value(p).alias(name) for name, p in fractions.items()))
+
+
 def top_quantile(df: DataFrame, column: str, p: float = 0.75, positive_only: bool = False) -> DataFrame:
     """Rows whose value reaches the exact ``p`` quantile; ties at the threshold all stay."""
     v = exact_quantile(df, column, p)

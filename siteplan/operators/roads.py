@@ -79,14 +79,18 @@ def build_road_edges(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     return fwd.unionByName(rev).groupBy("src", "dst").agg(F.min("seconds").alias("seconds"))
 
 
-def snap_sites(sites: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Nearest edge endpoint of each site by haversine distance, ties to the smallest node id."""
+def snap_sites(sites: DataFrame, edges: DataFrame, nodes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Nearest edge endpoint of each site by haversine distance, ties to the smallest node id.
+
+    ``keys`` name the columns that tell sites apart, store_number unless given.
+    """
+    keys = keys or ["store_number"]
     ends = edges.select(F.col("src").alias("node_id")).union(edges.select(F.col("dst").alias("node_id"))).distinct()
     targets = node_positions(nodes).join(ends, "node_id").select(
         "node_id", F.col("latitude").alias("t_latitude"), F.col("longitude").alias("t_longitude")
     )
-    probes = sites.select("store_number", "latitude", "longitude")
-    return proximity.nearest(probes, targets, ["store_number"], target_id="node_id").select("store_number", "node_id")
+    probes = sites.select(*keys, "latitude", "longitude")
+    return proximity.nearest(probes, targets, keys, target_id="node_id").select(*keys, "node_id")
 
 
 def reachable_nodes(sites: DataFrame, edges: DataFrame, nodes: DataFrame, budget_col: str = "budget_seconds") -> DataFrame:

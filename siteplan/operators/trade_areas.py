@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from siteplan.config import BRANDS, COUNT_MEASURES, POI_CATEGORIES, RATE_MEASURES
 from siteplan.functions import clipping
 from siteplan.functions import geometry as geo
-from siteplan.functions.distance import in_range
+from siteplan.functions.distance import in_range, miles
 from siteplan.operators import proximity, regions
 from siteplan.operators.features import brand_column, fill_numeric
 from siteplan.operators.sites import one_per_store
@@ -170,3 +170,16 @@ def competitor_pressure(stores: DataFrame, competitors: DataFrame, miles: float
     names = ["competitors_within"] + [f"competitors_within_{brand_column(b)}" for b in brands]
     out = one.select("store_number").join(counts, "store_number", "left")
     return out.select("store_number", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+
+
+def places_in_areas(routed: DataFrame, stores: DataFrame, places: DataFrame) -> DataFrame:
+    """Every place whose cell belongs to a store's routed trade area, with its distance from the store.
+
+    ``routed`` and ``stores`` have one grid cell and one position a row, ``places`` are
+    POIs with their state and cell.
+    """
+    cells = routed.where("status = 'ok'").select("store_number", "state_fips", "cell_id")
+    at = stores.select("store_number", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
+    near = cells.join(at, "store_number").join(places, ["state_fips", "cell_id"])
+    distance = miles(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude"))
+    return near.select("store_number", "poi_id", "name", "poi_category", "poi_subcategory", distance.alias("miles"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteplan.config import DriveTimes, SalesModel, SeedDefaults
-from siteplan.operators import features, pois, ranking, regions, roads, scoring, sites, trade_areas
+from siteplan.operators import access, features, pois, ranking, regions, roads, scoring, sites, trade_areas
 from siteplan.sources import census, map as mapsrc, router
 from siteplan.session import prepare_session
 from siteplan.sources.tables import read_table, cut
@@ -123,6 +123,23 @@ class Run:
     def store_sites(self) -> DataFrame:
         return self.table("store_sites")
 
+    @cached_property
+    def all_sites(self) -> DataFrame:
+        """Own stores and competitors of all states with usable coordinates: kind, site_id, latitude and longitude."""
+        competitors = self.table("competitor_sites").withColumnRenamed("location_id", "store_number")
+        tables = [("store", self.store_sites), ("competitor", competitors)]
+        stores, others = (
+            sites.one_per_store(features.valid_sites(table).select("store_number", "latitude", "longitude")).select(
+                F.lit(kind).alias("kind"), F.col("store_number").alias("site_id"), "latitude", "longitude"
+            )
+            for kind, table in tables
+        )
+        return stores.unionByName(others).transform(cut)
+
+    @cached_property
+    def cell_people(self) -> DataFrame:
+        return access.cell_people(self.cover, self.overlay, self.zones_demo).transform(cut)
+
     @cached_property
     def cell_features(self) -> DataFrame:
         f = features.assemble_cell_features(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from siteplan.config import ALL_MEASURES, SelectionRule
 from siteplan.functions import geometry as geo
 from siteplan.operators import (
+    access,
     analysis,
     coverage,
     features,
@@ -24,6 +25,7 @@ from siteplan.operators import (
     roads,
     sales_model,
     scoring,
+    site_cleaning as cleaning,
     sites,
     trade_areas,
 )
@@ -863,3 +865,35 @@ def poi_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     r = _run(spark, folder)
     clean = pois.clean_pois(mapsrc.extract_raw_pois(poi_latest_version_merge(spark, folder)), r.run_at).drop("ingestion_timestamp")
     return _persist(pois.deduplicate_pois(clean.transform(cut)), spark, "silver_osm_places")
+
+
+def store_nearby_pois(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place in each own store's drive-time trade area with its distance in miles."""
+    r = _run(spark, folder)
+    places = regions.index_points(poi_deduplication(spark, r.folder), r.grids)
+    return trade_areas.places_in_areas(r.store_routed, r.store_classes, places)
+
+
+def drive_time_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: people of every grid cell and how long they drive to the nearest own store and competitor, written."""
+    r = _run(spark, folder)
+    found = access.drive_time_access(r.cell_people, r.all_sites, r.edges, r.table("map_nodes"))
+    return _persist(found, spark, "gold_drive_time_access")
+
+
+def market_share_shift(spark: SparkSession, folder: str, reach_miles: float = 10.0) -> DataFrame:
+    """People that each candidate site would win from own stores, from competitors and where nobody serves them."""
+    r = _run(spark, folder)
+    return access.market_share_shift(r.seed_predictions, r.all_sites, r.cell_people, reach_miles)
+
+
+def site_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver job: own stores and competitors as one clean table; usable sites and rejected records are written."""
+    r = _run(spark, folder)
+    tables = {"store": r.store_sites.withColumnRenamed("store_number", "site_id"),
+              "competitor": r.table("competitor_sites").withColumnRenamed("location_id", "site_id")}
+    records = cleaning.checked_records(tables, r.table("state_bounds")).transform(cut)
+    _persist(records.where("status = 'rejected'"), spark, "silver_sites_quarantine")
+    clean = cleaning.clean_sites(records).transform(cut)
+    _persist(clean.where("status != 'rejected'"), spark, "silver_sites")
+    return clean

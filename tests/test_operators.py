@@ -210,3 +210,16 @@ def test_store_sales_estimate_adds_class_bonus(spark):
     rows = [tuple([0] * len(cols)) + (999999.0, None, cat) for cat in ("urban", "suburban", "rural", None)]
     got = [r.annual_sales for r in scoring.estimate_store_sales(spark.createDataFrame(rows, schema)).collect()]
     assert got == [500000, 400000, 350000, 350000]
+
+
+def test_group_quantiles(spark):
+    rng = random.Random(5)
+    groups = {"one": [4.0], "ties": [1.0] * 7 + [2.0], "many": [float(rng.randrange(300)) for _ in range(2000)], "none": [None]}
+    rows = [(name, v) for name, values in groups.items() for v in values]
+    df = spark.createDataFrame(rows, "name string, v double").repartition(5)
+    parts = {"least": 0.0, "tenth": 0.1, "half": 0.5, "most": 0.875, "all": 1.0}
+    got = {r["name"]: r.asDict() for r in ranking.group_quantiles(df, "name", "v", parts).collect()}
+    assert set(got) == {"one", "ties", "many"}
+    for name, row in got.items():
+        values = sorted(groups[name])
+        assert {p: row[p] for p in parts} == {p: values[max(1, math.ceil(round(f * len(values), 6))) - 1] for p, f in parts.items()}
