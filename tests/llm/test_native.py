@@ -123,12 +123,31 @@ def test_secret_spans(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     samples = [(key(24), True) for _ in range(300)] + [(w, False) for w in "configuration service ordinary identifier names holds file plain words text".split()] * 30
     ratios = secret_scan.learn_ratios(spark.createDataFrame(samples, "sample string, random boolean"))
-    got = {r.doc_id: r.secrets for r in secret_scan.find_secrets(table, ratios).collect()}
+    got = {r.doc_id: r.secrets for r in secret_scan.find_secrets(table, ratios, 0.8).collect()}
     for i, text in enumerate(texts):
         assert [f"{s.kind}:{s.start}:{s.end}" for s in got[i] if s.kind != "random"] == base_spans(text or ""), text
     for i in range(8, 28):
         assert [(s.kind, s.end - s.start) for s in got[i]] == [("random", 32)]
     assert not got[7]
-    assert secret_scan.find_secrets(table.limit(0), ratios).count() == 0
+    assert secret_scan.find_secrets(table.limit(0), ratios, 0.8).count() == 0
     assert set(secret_scan.learn_ratios(spark.createDataFrame([], "sample string, random boolean"))) == {0.0}
     assert secret_scan.labelled_samples(table).where("random").count() > 0
+
+
+def test_ordinary_strings_are_no_secrets(spark, tiny):
+    # All of these keys are made up for the test.
+    rng = random.Random(11)
+    chars = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(rng.choice(chars) for _ in range(rng.choice([24, 32, 40, 64]))) for _ in range(400)]
+    ordinary = [mark * n for mark in "-=_/+" for n in (20, 35, 80)] + [
+        "THE-QUICK-BROWN-FOX-JUMPS", "com/2024/01/31/city-council-approves-new-budget", "2024-01-31/2024-02-29/2024-03-31", "+1-202-555-0147-202-555-0199",
+        "usr/local/share/applications/settings", "AbstractTransactionManagerFactory", "MAXIMUM_NUMBER_OF_CONNECTIONS", "the_name_of_a_long_variable_here",
+        "1999/12/31-2000/01/01", "20240131_20240229_report", "en/articles/2023/how-to-bake-bread", "==========Contents==========", "0123-4567-8901-2345-6789",
+    ]
+    models = secret_scan.learn_models(secret_scan.labelled_samples(spark.read.parquet(f"{tiny}/documents.parquet")))
+    table = spark.createDataFrame(list(enumerate(keys + ordinary)), "doc_id long, text string")
+    flagged = {r.doc_id for r in secret_scan.find_secrets(table, *models).collect() if any(s.kind == "random" for s in r.secrets)}
+    assert [t for i, t in enumerate(ordinary, len(keys)) if i in flagged] == []
+    assert len([i for i in flagged if i < len(keys)]) >= 0.97 * len(keys)
+    nothing = secret_scan.learn_models(spark.createDataFrame([], "sample string, random boolean"))
+    assert not any(r.secrets for r in secret_scan.find_secrets(table.where("doc_id < 5"), *nothing).collect())
