@@ -69,6 +69,8 @@ def test_drive_time_access(spark):
     ]
     none = access.drive_time_access(cells, sites.limit(0), roads, node_table(spark, places)).collect()
     assert len(none) == 4 and all(r.seconds_to_store is None and r.nearest_competitor_id is None for r in none)
+    off_road = access.drive_time_access(cells, sites, roads.limit(0), node_table(spark, places)).collect()
+    assert len(off_road) == 4 and all(r.seconds_to_store is None for r in off_road)
 
 
 def test_market_share_shift(spark):
@@ -98,6 +100,10 @@ def test_market_share_shift(spark):
     for r in got:
         assert list(r[1:]) == pytest.approx(want[r.store_number], rel=1e-9, abs=1e-9)
         assert sum(r[2:]) == pytest.approx(r.won_population)
+    alone = spark.createDataFrame([("c", 30.0, -120.0)], "store_number string, latitude double, longitude double")
+    one = spark.createDataFrame([("01", 1, 5.0, 30.0, -120.0)], CELLS)
+    shift = lambda people: [tuple(r) for r in access.market_share_shift(alone, spark.createDataFrame([], SITES), people).collect()]
+    assert shift(one) == [("c", 5.0, 0.0, 0.0, 5.0)] and shift(one.limit(0)) == [("c", 0.0, 0.0, 0.0, 0.0)]
 
 
 def test_cell_people(spark):
