@@ -41,8 +41,8 @@ def near_copy_groups(documents: DataFrame, shingle: int = 3, max_bits: int = 2,
     )
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null"), "nodes")
     groups = connected(links(nodes, max_bits, blocks))
-    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
-    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    named = nodes.join(groups.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
+    return prints.join(named.hint("merge"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def near_copy_report(spark, folder: str) -> DataFrame:
@@ -52,7 +52,11 @@ def near_copy_report(spark, folder: str) -> DataFrame:
 
 
 def links(nodes: DataFrame, max_bits: int, blocks: int) -> DataFrame:
-    """Pairs (a, b) of nodes, a the smaller, whose fingerprints differ in ``max_bits`` bits or fewer."""
+    """Pairs (a, b) of nodes, a the smaller, whose fingerprints differ in ``max_bits`` bits or fewer.
+
+    Each node comes once for every choice of blocks, many times the size of the stored
+    nodes, so both sides are shuffled: no process ever holds one of them whole.
+    """
     edges = [64 * i // blocks for i in range(blocks + 1)]
     masks = []
     for kept in combinations(range(blocks), blocks - max_bits):
@@ -64,7 +68,7 @@ def links(nodes: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     a, b = keyed.alias("a"), keyed.alias("b")
     near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits
     same = (F.col("a.choice") == F.col("b.choice")) & (F.col("a.shared") == F.col("b.shared"))
-    return a.join(b, same & (F.col("a.node") < F.col("b.node")) & near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    return a.join(b.hint("merge"), same & (F.col("a.node") < F.col("b.node")) & near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def _fingerprints(batches, shingle: int):

@@ -8,6 +8,7 @@ import re
 import xxhash
 
 from siteplan.llm import decontaminate, near_copies, repeated_lines
+from siteplan.operators import components
 from tests.llm.test_repeats import small_slices
 
 
@@ -44,6 +45,22 @@ def test_near_copy_groups_match_brute_force(spark):
     assert near_copies.near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_links_and_groups_are_found_without_broadcasts(spark, monkeypatch):
+    """Small files can hold many links: no table of links or of fingerprints may have to fit into one process."""
+    ran = []
+
+    def plan_noted(df, label):
+        rows = df.collect()
+        ran.append(df._jdf.queryExecution().executedPlan().toString())
+        return spark.createDataFrame(rows, df.schema)
+
+    monkeypatch.setattr(components, "materialize", plan_noted)
+    nodes = spark.createDataFrame([(i, i // 3 * 0x0123456789ABCD ^ 1 << i % 3) for i in range(30)], "node long, fingerprint long")
+    groups = components.connected(near_copies.links(nodes, 2, 8)).collect()
+    assert {r.node: r.component_id for r in groups if r.node != r.component_id} == {i: i // 3 * 3 for i in range(30) if i % 3}
+    assert len(ran) > 2 and not [plan for plan in ran if "Broadcast" in plan]
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
