@@ -92,4 +92,5 @@ def _unpacked(found: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _first_of_groups(docs: DataFrame) -> DataFrame:
-    return near_copies.near_copy_groups(docs).where("doc_id = component_id").select("doc_id")
+    """Ids of the documents that stay: nearly as many as there are documents, so they are never broadcast."""
+    return near_copies.near_copy_groups(docs).where("doc_id = component_id").select("doc_id").hint("merge")

@@ -48,3 +48,9 @@ def test_near_copy_stage_keeps_different_documents_without_unique_ids(spark, sma
     got = corpus_pipeline.without_near_copies(spark, docs, small)
     assert got.dtypes == docs.dtypes
     assert sorted(r.text for r in got.collect()) == sorted([one, two, three])
+
+
+def test_ids_of_kept_documents_are_not_broadcast(spark, tiny):
+    kept = corpus_pipeline.without_near_copies(spark, spark.read.parquet(f"{tiny}/documents.parquet"), tiny)
+    assert kept.collect()
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
