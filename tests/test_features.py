@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siteplan.config import BRANDS, COUNT_MEASURES, RATE_MEASURES, SeedDefaults
 from siteplan.functions import grid
 from siteplan.operators import features, regions, roads, sites, trade_areas
+from siteplan.sources.tables import cut
 
 AT = dt.datetime(2024, 1, 1)
 LON0, LAT0 = -71.0, 42.0
@@ -92,6 +93,19 @@ def test_trade_area_follows_the_road_as_far_as_time_allows(spark):
     assert all(r.area_sqkm == pytest.approx(len(own) * 0.737) for r in got if r.store_number == "s")
 
 
+def test_trade_areas_store_no_nodes_on_the_way(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(roads, "cut", lambda df: kept.append(cut(df)) or kept[-1])
+    street = [(n, 42.0, -71.0 + n * 1e-5, 1, AT) for n in range(200)]  # 165 m with a junction at every step
+    nodes = spark.createDataFrame(street, "osm_id long, latitude double, longitude double, version int, edited_at timestamp")
+    edges = spark.createDataFrame([e for n in range(199) for e in ((n, n + 1, 1), (n + 1, n, 1))], "src long, dst long, seconds long")
+    stores = spark.range(20).selectExpr("string(id) as store_number", "42.0D as latitude", "-71.0D as longitude", f"{LON0}D as lon0", f"{LAT0}D as lat0")
+    cells = roads.drive_time_cells(stores, edges, nodes, (1, 5))
+    reached = {(r.drive_time_minutes, r.store_number): r["count"] for r in cells.groupBy("drive_time_minutes", "store_number").count().collect()}
+    assert len(reached) == 40 and set(reached.values()) <= {1, 2}
+    assert max(table.count() for table in kept) <= edges.count()
+
+
 def test_zones_are_shared_out_among_cells(spark):
     box = lambda x, y: f"POLYGON (({x} {y}, {x + 0.05} {y}, {x + 0.05} {y + 0.03}, {x} {y + 0.03}, {x} {y}))"
     states = spark.createDataFrame([("01", "POLYGON ((-71.2 41.9, -70.8 41.9, -70.8 42.1, -71.2 42.1, -71.2 41.9))")], "state_fips string, geometry_wkt string")
