@@ -16,6 +16,7 @@ part, doc_id, start (ids before it in its part), n_tokens, payload.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -25,6 +26,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,20 +39,30 @@ BLOCK = 512
 FITTING = 0.95
 #: Text whose ids go into one part.
 PART_BYTES = 16 << 20
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 300_000
+#: Words, or pieces of them, whose ids a task remembers.
+REMEMBERED_WORDS = 200_000
 
 #: Characters of a word that is not worth remembering.
 _LONG_WORD = 100
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_known_words: dict[str, dict[str, bytes]] = {}
+#: How tokenizers of the CLIP family prepare text: in lower case, each run of letters, digit and run of signs on its own.
+_CLIP_NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+_CLIP_PIECES = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+#: Words of ASCII and the letters of Western Europe, and their pieces in lower case.
+_COMMON = "^[!-~À-ÖØ-öø-ÿ]*$"
+_PIECE = "'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@[-`{-~]+"
+_ONE_PIECE = re.compile(f"{_PIECE}|")
+
+_word_encoders: dict[str, _WordEncoder] = {}
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
     """Encode every whole text, append ``end_id`` and write the ids to a new folder ``path``.
 
-    ``by_word`` encodes each distinct word once.  It suits tokenizers that drop
+    ``by_word`` encodes the distinct words of a few megabytes once.  It suits tokenizers that drop
     white space and never join text across it, for which the ids are the same.
     Null texts count as empty; rows with equal ids are kept, in the order of their
     payloads; null ids come first.  An empty table gives files without rows.
@@ -92,13 +104,13 @@ def pack_ids(ids: np.ndarray) -> bytes:
     """Ids (below 2**32) as a payload of patched frame-of-reference blocks."""
     blocks = []
     for at in range(0, len(ids), BLOCK):
-        own = ids[at : at + BLOCK].astype(np.uint32)
+        own = ids[at : at + BLOCK].astype("<u4")
         least = own.min()
         gaps = own - least
         fits = int(np.partition(gaps, at_most := math.ceil(len(gaps) * FITTING) - 1)[at_most])
         width = fits.bit_length()
         beyond = np.flatnonzero(gaps >> np.uint32(width)) if width < 32 else np.zeros(0, int)
-        bits = (gaps[:, None] >> np.arange(width, dtype=np.uint32)).astype(np.uint8) & 1
+        bits = np.unpackbits(gaps.view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
         head = struct.pack("<IHB", least, len(beyond), width)
         blocks.append(head + np.packbits(bits, bitorder="little").tobytes() + beyond.astype("<u2").tobytes() + gaps[beyond].astype("<u4").tobytes())
     first = 8 + 4 * len(blocks)
@@ -125,15 +137,18 @@ def _encoded(batches, tokenizer_file: str, end_id: int, by_word: bool, bounds):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    end = np.array([end_id], "<u4").tobytes()
+    if by_word:  # a worker serves many tasks
+        words = _word_encoders.get(tokenizer_file) or _word_encoders.setdefault(tokenizer_file, _WordEncoder(Tokenizer.from_file(tokenizer_file)))
+    else:
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+    end = np.array([end_id], "<u4")
     for batch in in_pieces(batches):
-        texts = [text or "" for text in batch.column("text").to_pylist()]
         if by_word:
-            ids = _by_word(tokenizer, texts, _known_words.setdefault(tokenizer_file, {}))
+            ids = words.encode(batch.column("text"))
         else:
-            ids = (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-        rows = [np.frombuffer(own + end, "<u4") for own in ids]
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            ids = (np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        rows = [np.append(own, end) for own in ids]
         columns = [
             pa.array(range_of(batch.column("doc_id"), bounds), pa.int32()),
             batch.column("doc_id"),
@@ -143,18 +158,59 @@ def _encoded(batches, tokenizer_file: str, end_id: int, by_word: bool, bounds):
         yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "n_tokens", "payload"])
 
 
-def _by_word(tokenizer, texts: list[str], known: dict[str, bytes]):
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    for text in texts:
-        words = _WORD.findall(text)
-        new = [word for word in set(words) if word not in known]
-        for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(code.ids, "<u4").tobytes()
-        yield b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(word) > _LONG_WORD:
-                del known[word]
+class _WordEncoder:
+    """Ids of texts from those of their distinct words.
+
+    Most words consist of few, frequent pieces that the tokenizer encodes one by one,
+    so words are cut into pieces where it is known how they fall into them.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.known: dict[str, bytes] = {}
+        prepared = [json.loads(part.__getstate__()) if part else None for part in (tokenizer.normalizer, tokenizer.pre_tokenizer)]
+        self.in_pieces = prepared == [_CLIP_NORMALIZER, _CLIP_PIECES]
+        # The model knows other letters than those of ASCII by stand-ins for their bytes.
+        self.letters = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"} if self.in_pieces else {}
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        distinct = words.flatten().dictionary_encode()
+        parts = pc.ascii_split_whitespace(self._cut(distinct.dictionary))
+        pieces = parts.flatten().dictionary_encode()
+        codes = [self.known.get(piece) or self._new(piece) for piece in pieces.dictionary.to_pylist()]
+        ends = np.cumsum([0, *(len(code) // 4 for code in codes)])
+        ids = _lists(ends, np.frombuffer(b"".join(codes), "<u4")).take(pieces.indices)
+        ids = _lists(ids.offsets.to_numpy()[parts.offsets.to_numpy()], ids.values).take(distinct.indices)
+        cuts = ids.offsets.to_numpy()[words.offsets.to_numpy()]
+        values = ids.values.to_numpy()
+        return [values[begin:end] for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+
+    def _cut(self, words: pa.Array) -> pa.Array:
+        """The words, with spaces between their pieces where these are known."""
+        if not self.in_pieces:
+            return words
+        common = pc.match_substring_regex(words, _COMMON)
+        for token in self.special:
+            common = pc.and_not(common, pc.match_substring(words, token, ignore_case=True))
+        return pc.if_else(common, pc.replace_substring_regex(pc.utf8_lower(words), f"({_PIECE})", r"\1 "), words)
+
+    def _new(self, piece: str) -> bytes:
+        if self.in_pieces and _ONE_PIECE.fullmatch(piece) and piece not in self.special:
+            ids = [token.id for token in self.model.tokenize(piece if piece.isascii() else piece.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        code = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= _LONG_WORD:
+            self.known[piece] = code
+        return code
+
+
+def _lists(ends: np.ndarray, values) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(values))
 
 
 def _placed(batches):

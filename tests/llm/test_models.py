@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,21 @@ def test_token_files_hold_all_ids(spark, tmp_path, by_word, monkeypatch):
         start += len(ids)
 
 
+def test_words_are_encoded_by_their_pieces():
+    """Words of known pieces need no call of the tokenizer, and get its ids."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = token_files._WordEncoder(tokenizer)
+    signs = ["'", "'S", "'ll", "Don", "été", "ÀÉ", "ß", "12", "_", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "!?", "re", "÷", "²", "µ", "ﬁ", "İ", "日", "́"]
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices(signs, k=rng.randrange(1, 6))) for _ in range(40)) for _ in range(200)]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.tokenizer = None
+    assert encoder.encode(pa.array(["don'12!?", None, ""]))[0].tolist() == tokenizer.encode("don'12!?").ids
+
+
 def test_token_file_report(spark):
     table = spark.createDataFrame([(2, "b"), (1, None)], "doc_id long, text string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
