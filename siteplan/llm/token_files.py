@@ -148,14 +148,22 @@ def _encoded(batches, tokenizer_file: str, end_id: int, by_word: bool, bounds):
         else:
             texts = [text or "" for text in batch.column("text").to_pylist()]
             ids = (np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-        rows = [np.append(own, end) for own in ids]
-        columns = [
-            pa.array(range_of(batch.column("doc_id"), bounds), pa.int32()),
-            batch.column("doc_id"),
-            pa.array([len(own) for own in rows], pa.int64()),
-            pa.array(map(pack_ids, rows), pa.binary()),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "n_tokens", "payload"])
+        yield _packed(batch, ids, end, bounds)
+        del ids  # not kept while the next texts are encoded
+
+
+def _packed(batch: pa.RecordBatch, ids, end: np.ndarray, bounds) -> pa.RecordBatch:
+    sizes, payloads = [], []
+    for own in ids:
+        sizes.append(len(own) + 1)
+        payloads.append(pack_ids(np.append(own, end)))
+    columns = [
+        pa.array(range_of(batch.column("doc_id"), bounds), pa.int32()),
+        batch.column("doc_id"),
+        pa.array(sizes, pa.int64()),
+        pa.array(payloads, pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "n_tokens", "payload"])
 
 
 class _WordEncoder:
@@ -178,15 +186,17 @@ class _WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-        distinct = words.flatten().dictionary_encode()
+        of_texts, distinct = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+        del words  # a copy of all texts; what follows needs as much again
         parts = pc.ascii_split_whitespace(self._cut(distinct.dictionary))
-        pieces = parts.flatten().dictionary_encode()
+        of_words, places, pieces = parts.offsets.to_numpy(), distinct.indices, parts.flatten().dictionary_encode()
+        del parts, distinct
         codes = [self.known.get(piece) or self._new(piece) for piece in pieces.dictionary.to_pylist()]
         ends = np.cumsum([0, *(len(code) // 4 for code in codes)])
         ids = _lists(ends, np.frombuffer(b"".join(codes), "<u4")).take(pieces.indices)
-        ids = _lists(ids.offsets.to_numpy()[parts.offsets.to_numpy()], ids.values).take(distinct.indices)
-        cuts = ids.offsets.to_numpy()[words.offsets.to_numpy()]
-        values = ids.values.to_numpy()
+        del codes, ends, pieces
+        ids = _lists(ids.offsets.to_numpy()[of_words], ids.values).take(places)
+        cuts, values = ids.offsets.to_numpy()[of_texts], ids.values.to_numpy()
         return [values[begin:end] for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
     def _cut(self, words: pa.Array) -> pa.Array:

@@ -59,6 +59,22 @@ def test_words_are_encoded_by_their_pieces():
     assert encoder.encode(pa.array(["don'12!?", None, ""]))[0].tolist() == tokenizer.encode("don'12!?").ids
 
 
+def test_encoded_texts_are_not_kept():
+    """When a task asks for the next texts, the arrays of those before are gone."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = pa.record_batch({"doc_id": [1, 2], "text": ["many short words " * 20_000] * 2})
+    in_use = []
+
+    def batches():
+        for _ in range(3):
+            in_use.append(pa.total_allocated_bytes())
+            yield texts
+
+    for encoded in token_files._encoded(batches(), file, 1, True, np.array([5])):
+        del encoded
+    assert max(in_use) - in_use[0] < 50_000
+
+
 def test_token_file_report(spark):
     table = spark.createDataFrame([(2, "b"), (1, None)], "doc_id long, text string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
